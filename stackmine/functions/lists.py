@@ -28,7 +28,7 @@ def decode_list(c: Column | str) -> Column:
 
 def trimmed_items(c: Column | str) -> Column:
     """Decoded items with outer white space removed; null when undecodable."""
-    return F.transform(decode_list(c), lambda x: F.trim(x))
+    return F.transform(decode_list(c), lambda x: F.regexp_replace(x, r"(?U)^\s+|\s+$", ""))
 
 
 def nonempty_list_flag(c: Column | str) -> Column:
