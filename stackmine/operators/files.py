@@ -43,9 +43,9 @@ def latest_file_facts(source_files: DataFrame, facts: dict[str, Column]) -> Data
                          payload=["crawled_at", *facts])
 
 
-def program_directories(programs: DataFrame) -> DataFrame:
-    """Distinct programs as ``(repository, folder, program)``; ``folder`` is the
-    directory without the leading ``ID/`` (empty for a root program)."""
+def program_directories(programs: DataFrame, extra: list | None = None) -> DataFrame:
+    """Distinct programs as ``(repository, folder, program, *extra)``; ``folder`` is
+    the directory without the leading ``ID/`` (empty for a root program)."""
     rid = F.col("repository").cast("string")
     d = F.col("directory")
     folder = (F.when(d == rid, F.lit(""))
@@ -53,24 +53,34 @@ def program_directories(programs: DataFrame) -> DataFrame:
                     F.expr("substring(directory, length(cast(repository as string)) + 2)"))
               .otherwise(d))
     return programs.select("repository", folder.alias("folder"),
-                           F.col("ID").alias("program")).distinct()
+                           F.col("ID").alias("program"), *(extra or [])).distinct()
 
 
-def assign_files(file_keys: DataFrame, programs: DataFrame) -> DataFrame:
-    """``(repository, path, program)`` for every non-vendored file that belongs to a
-    program; ties between programs of one folder go to the smallest ID."""
+def assign_files(file_keys: DataFrame, programs: DataFrame, extra: list | None = None
+                 ) -> DataFrame:
+    """``(repository, path, program, *extra)`` for every non-vendored file that
+    belongs to a program; ties between programs of one folder go to the smallest ID.
+
+    ``extra`` are program columns (such as solution and language) carried along,
+    so later steps need no second join on the program."""
+    extra = extra or []
     keys = file_keys.select("repository", "path").where(~is_vendored("path"))
     cands = keys.select("repository", "path", F.explode(ancestor_dirs("path")).alias("folder"))
-    matched = cands.join(program_directories(programs), ["repository", "folder"])
+    dirs = program_directories(programs, extra)
+    names = dirs.columns[3:]
+    matched = cands.join(dirs, ["repository", "folder"])
     best = matched.groupBy("repository", "path").agg(
-        F.min(F.struct((-F.length("folder")).alias("depth"), F.col("program"))).alias("b"))
-    return best.select("repository", "path", F.col("b.program").alias("program"))
+        F.min(F.struct((-F.length("folder")).alias("depth"), F.col("program"),
+                       *[F.col(c) for c in names])).alias("b"))
+    return best.select("repository", "path", F.col("b.program").alias("program"),
+                       *[F.col(f"b.{c}").alias(c) for c in names])
 
 
-def program_files(source_files: DataFrame, programs: DataFrame) -> DataFrame:
-    """``(repository, path, program, content)`` of the latest version of every file
-    that belongs to a program."""
+def program_files(source_files: DataFrame, programs: DataFrame, extra: list | None = None
+                  ) -> DataFrame:
+    """``(repository, path, program, *extra, content)`` of the latest version of
+    every file that belongs to a program."""
     latest = latest_files(source_files)
-    owners = assign_files(latest, programs)
+    owners = assign_files(latest, programs, extra)
     return latest.join(owners, ["repository", "path"]).select(
-        "repository", "path", "program", "content")
+        "repository", "path", *owners.columns[2:], "content")
