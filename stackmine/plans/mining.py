@@ -23,7 +23,8 @@ from stackmine.operators.common import broadcast_if_small, scalar_row
 from stackmine.operators.files import program_files
 from stackmine.sources.tables import read_table
 
-_EMPTY = F.array().cast("array<string>")
+def _empty() -> F.Column:
+    return F.array().cast("array<string>")
 
 
 def _program_meta() -> list:
@@ -59,7 +60,7 @@ def basket_table(source_files: DataFrame, programs: DataFrame, aliases: DataFram
     per_prog = matches.groupBy("program").agg(F.array_sort(F.collect_set(item)).alias("basket"))
     return owners.join(per_prog, "program", "left").select(
         "program", "solution", "language", "tested",
-        F.coalesce("basket", _EMPTY).alias("basket"))
+        F.coalesce("basket", _empty()).alias("basket"))
 
 
 def resource_baskets(baskets: DataFrame) -> DataFrame:

@@ -77,6 +77,21 @@ def fork_summary(repositories: DataFrame) -> DataFrame:
                             n_rows.alias("n_rows"))
 
 
+def approx_fork_quantiles(repositories: DataFrame, qs=(0.5, 0.9, 0.99, 0.999),
+                          accuracy: int = 10_000) -> DataFrame:
+    """Approximate fork quantiles in one pass with bounded memory.
+
+    Spark's quantile summaries guarantee a rank error of at most
+    ``n / accuracy`` (0.01% of the rows by default), far inside a 1% bound,
+    whatever the table size.
+    """
+    probs = F.array(*[F.lit(float(q)) for q in qs])
+    est = repositories.agg(F.percentile_approx(F.col("forks"), probs, accuracy).alias("v"))
+    return est.select(F.posexplode(F.arrays_zip(probs.alias("q"), F.col("v").alias("value")))
+                      ).select(F.col("col.q").alias("q"),
+                               F.col("col.value").cast("bigint").alias("value"))
+
+
 def creation_trend(repositories: DataFrame) -> DataFrame:
     """Repositories created per calendar quarter (UTC); unparsable times are skipped."""
     qs = quarter_start(parse_utc_time("created"))
@@ -132,6 +147,10 @@ def fork_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return fork_summary(_repositories(spark, folder))
 
 
+def approx_fork_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    return approx_fork_quantiles(_repositories(spark, folder))
+
+
 def creation_trend_job(spark: SparkSession, folder: str) -> DataFrame:
     return creation_trend(_repositories(spark, folder))
 
