@@ -10,6 +10,7 @@ never one large task, and only the selected pairs leave the task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -17,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stackmine.operators.common import scalar_row
+
 PAIR_SCHEMA = "query string, other string, score double"
 
 
@@ -35,62 +38,74 @@ def block_pairs(rows: DataFrame, bucket: str, key: str, payload: str,
     plays both roles when omitted).  ``select(q_keys, q_mat, d_keys, d_mat)``
     returns a frame with the ``PAIR_SCHEMA`` columns; it should skip a row
     paired with itself.
+
+    Small buckets share a pandas group (hashed into as many groups as the
+    replicated rows need at ``block_rows`` per group), so millions of tiny
+    buckets cost a few thousand Python calls, not millions.
     """
     q = F.col(query) if query else F.lit(True)
     d = F.col(database) if database else F.lit(True)
-    base = rows.select(F.col(bucket).alias("bucket"), F.col(key).alias("key"),
+    base = rows.select(F.col(bucket).cast("string").alias("bucket"), F.col(key).alias("key"),
                        F.col(payload).alias("payload"), q.alias("is_q"), d.alias("is_d"))
-    sizes = base.groupBy("bucket").agg(F.count_if("is_q").alias("nq"), F.count_if("is_d").alias("nd"))
-    sized = base.join(sizes, "bucket").select(
-        "*", _blocks(F.col("nq"), block_rows).alias("bq"), _blocks(F.col("nd"), block_rows).alias("bd"))
+    sizes = base.groupBy("bucket").agg(
+        F.count_if("is_q").alias("nq"), F.count_if("is_d").alias("nd"),
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("is_q") & F.col("is_d")).alias("nb"))
+    # A bucket whose only possible pair is a row with itself yields nothing.
+    sizes = sizes.where((F.col("nq") > 0) & (F.col("nd") > 0)
+                        & ~((F.col("n") == 1) & (F.col("nb") == 1))).select(
+        "bucket", "nq", "nd", _blocks(F.col("nq"), block_rows).alias("bq"),
+        _blocks(F.col("nd"), block_rows).alias("bd"))
+    total = scalar_row(sizes.agg(F.sum(F.col("nq") * F.col("bd") + F.col("nd") * F.col("bq"))
+                                 .alias("t"))).get("t") or 0
+    groups = max(1, math.ceil(total / (2 * block_rows)))
+    sized = base.join(sizes, "bucket").withColumn(
+        "grp", F.pmod(F.xxhash64("bucket"), F.lit(groups)).cast("int"))
     h = F.xxhash64("key")
     as_query = sized.where("is_q").select(
-        "bucket", F.pmod(h, F.col("bq")).cast("int").alias("qb"),
+        "grp", "bucket", F.pmod(h, F.col("bq")).cast("int").alias("qb"),
         F.explode(F.sequence(F.lit(0), F.col("bd") - 1)).alias("db"),
         F.lit(True).alias("side_q"), "key", "payload")
     as_db = sized.where("is_d").select(
-        "bucket", F.explode(F.sequence(F.lit(0), F.col("bq") - 1)).alias("qb"),
+        "grp", "bucket", F.explode(F.sequence(F.lit(0), F.col("bq") - 1)).alias("qb"),
         F.pmod(h, F.col("bd")).cast("int").alias("db"),
         F.lit(False).alias("side_q"), "key", "payload")
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        qs = pdf[pdf["side_q"]]
-        ds = pdf[~pdf["side_q"]]
-        out = None
-        if not qs.empty and not ds.empty:
+        parts = []
+        for _, g in pdf.groupby("bucket", sort=False):
+            qs = g[g["side_q"]]
+            ds = g[~g["side_q"]]
+            if qs.empty or ds.empty:
+                continue
             qm = np.vstack(qs["payload"].to_numpy())
             dm = np.vstack(ds["payload"].to_numpy())
             out = select(qs["key"].to_numpy(), qm, ds["key"].to_numpy(), dm)
-        if out is None or out.empty:
+            if out is not None and not out.empty:
+                parts.append(out)
+        if not parts:
             # An empty pandas result does not convert to Arrow here; emit one
             # null row instead and drop it below.
             return pd.DataFrame({"query": [None], "other": [None], "score": [np.nan]})
-        return out
+        return pd.concat(parts, ignore_index=True)
 
-    return (as_query.unionByName(as_db).groupBy("bucket", "qb", "db")
+    return (as_query.unionByName(as_db).groupBy("grp", "qb", "db")
             .applyInPandas(run, PAIR_SCHEMA).where(F.col("query").isNotNull()))
 
 
 def top_k_selector(k: int) -> Callable:
-    """Keep each query's ``k`` best-scoring others (ties by other key), never itself."""
+    """Keep each query's ``k`` best-scoring others, never itself.
+
+    Every other tied with the k-th score is kept too, so a final ranking can
+    break ties by key exactly."""
 
     def select(qk, qm, dk, dm) -> pd.DataFrame:
         scores = qm @ dm.T
         scores[qk[:, None] == dk[None, :]] = -np.inf
         kk = min(k, dm.shape[0])
-        out_q, out_o, out_s = [], [], []
-        part = np.argpartition(-scores, kk - 1, axis=1)[:, :kk] if kk < dm.shape[0] else \
-            np.tile(np.arange(dm.shape[0]), (qm.shape[0], 1))
-        for i in range(qm.shape[0]):
-            # Widen the candidate set to every column tied with the k-th score.
-            kth = np.min(scores[i, part[i]])
-            cols = np.nonzero(scores[i] >= kth)[0]
-            for j in cols:
-                if np.isfinite(scores[i, j]):
-                    out_q.append(qk[i])
-                    out_o.append(dk[j])
-                    out_s.append(float(scores[i, j]))
-        return pd.DataFrame({"query": out_q, "other": out_o, "score": out_s})
+        kth = -np.partition(-scores, kk - 1, axis=1)[:, kk - 1]
+        keep = (scores >= kth[:, None]) & np.isfinite(scores)
+        i, j = np.nonzero(keep)
+        return pd.DataFrame({"query": qk[i], "other": dk[j], "score": scores[i, j].astype(float)})
 
     return select
 
