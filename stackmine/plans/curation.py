@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stackmine.functions import sqltext as sq
 from stackmine.functions.lists import decode_list, nonempty_list_flag, trimmed_items
 from stackmine.functions.missing import is_missing, null_if_missing, present
 from stackmine.functions.numeric import percent, percent_round
@@ -428,3 +429,182 @@ def testing_trend_by_quarter_job(spark: SparkSession, folder: str) -> DataFrame:
 def language_trend_by_quarter_job(spark: SparkSession, folder: str) -> DataFrame:
     return language_trend_by_quarter(_t(spark, folder, "programs"),
                                      _t(spark, folder, "repositories"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL over the raw tables stating what each job returns; the tests run it
+# in DuckDB and compare it with the Spark job.
+
+_REPOS_BY_TEXT = """repos AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ID
+                   ORDER BY updated DESC NULLS LAST, url DESC NULLS LAST) AS rn
+                 FROM repositories) WHERE rn = 1)"""
+
+_REPOS_BY_TIME = f"""repos AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ID
+                   ORDER BY {sq.parse_time('updated')} DESC NULLS LAST, url DESC NULLS LAST) AS rn
+                 FROM repositories) WHERE rn = 1)"""
+
+DESCRIPTION_COVERAGE_SQL = f"""
+SELECT 'programs' AS table_name, {sq.null_if_missing('solution')} AS grp,
+       CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(*) FILTER (WHERE {sq.missing('description')}
+                             OR regexp_matches(description, '^\\s*$')) AS BIGINT) AS n_missing,
+       count(*) FILTER (WHERE {sq.missing('description')}
+                        OR regexp_matches(description, '^\\s*$')) * 100.0 / count(*) AS pct_missing
+FROM programs GROUP BY 2
+UNION ALL
+SELECT 'repositories', NULL, CAST(count(*) AS BIGINT),
+       CAST(count(*) FILTER (WHERE {sq.missing('description')}
+                             OR regexp_matches(description, '^\\s*$')) AS BIGINT),
+       count(*) FILTER (WHERE {sq.missing('description')}
+                        OR regexp_matches(description, '^\\s*$')) * 100.0 / count(*)
+FROM repositories"""
+
+LICENSE_COUNTS_SQL = f"""
+WITH {_REPOS_BY_TEXT},
+l AS (SELECT ID, {sq.decode_list('licenses')} AS lics FROM repos),
+per AS (SELECT licence, count(*) AS n FROM (SELECT DISTINCT ID, unnest(lics) AS licence FROM l)
+        GROUP BY licence
+        UNION ALL
+        SELECT NULL, count(*) FROM l WHERE lics IS NULL OR len(lics) = 0)
+SELECT licence, CAST(n AS BIGINT) AS n_repositories, n * 100.0 / (SELECT count(*) FROM l) AS pct
+FROM per WHERE n > 0"""
+
+KEYWORD_COUNTS_SQL = f"""
+WITH f AS (SELECT DISTINCT * FROM testing_files),
+k AS (SELECT file, {sq.null_if_missing('language')} AS language,
+             unnest(list_distinct({sq.decode_list('keywords')})) AS keyword FROM f)
+SELECT language, keyword, CAST(count(*) AS BIGINT) AS n_files FROM k GROUP BY ALL"""
+
+TECHNIQUE_COUNTS_SQL = f"""
+WITH p AS (SELECT {sq.null_if_missing('solution')} AS solution,
+                  list_transform({sq.decode_list('testing')}, lambda x: trim(x)) AS items,
+                  NOT {sq.missing('testing')} AND {sq.decode_list('testing')} IS NULL AS bad
+           FROM programs)
+SELECT solution, technique, CAST(count(*) AS BIGINT) AS n_programs
+FROM (SELECT solution, unnest(list_distinct(items)) AS technique FROM p) GROUP BY ALL
+UNION ALL
+SELECT solution, NULL, CAST(count(*) AS BIGINT) FROM p WHERE bad GROUP BY solution"""
+
+RUNTIME_COUNTS_SQL = f"""
+SELECT solution, runtime_name, CAST(count(*) AS BIGINT) AS n FROM (
+  SELECT {sq.null_if_missing('solution')} AS solution,
+         CASE WHEN runtime IS NULL OR trim(runtime) = '' THEN NULL
+              WHEN solution = 'Pulumi' THEN
+                CASE WHEN regexp_matches(runtime, '''name''\\s*:\\s*''[^'']*''')
+                     THEN lower(regexp_extract(runtime, '''name''\\s*:\\s*''([^'']*)''', 1))
+                     ELSE lower(trim(runtime)) END
+              ELSE lower(string_split_regex(trim(runtime), '\\s+')[1]) END AS runtime_name
+  FROM programs) GROUP BY ALL"""
+
+ACTIVITY_TREND_SQL = f"""
+WITH {_REPOS_BY_TIME},
+k AS (SELECT 'created' AS kind, {sq.parse_time('created')} AS ts FROM repos
+      UNION ALL SELECT 'pushed', {sq.parse_time('pushed')} FROM repos)
+SELECT kind, CAST(date_trunc('quarter', ts) AS DATE) AS quarter_start,
+       CAST(count(*) AS BIGINT) AS n
+FROM k WHERE ts IS NOT NULL GROUP BY ALL"""
+
+_JOINED = f"""{_REPOS_BY_TEXT},
+progs AS (SELECT DISTINCT * FROM programs),
+j AS (SELECT {sq.null_if_missing('p.solution')} AS solution,
+             {sq.null_if_missing('p.language')} AS language,
+             {sq.nonempty_list('p.testing')} AS tested, r.fork, r.archive,
+             CASE WHEN {sq.decode_list('r.licenses')} IS NULL THEN NULL
+                  ELSE len({sq.decode_list('r.licenses')}) > 0 END AS licensed,
+             CAST(date_trunc('quarter', {sq.parse_time('r.created')}) AS DATE) AS quarter_start
+      FROM progs p JOIN repos r ON r.ID = p.repository)"""
+
+TESTING_BY_REPOSITORY_TRAITS_SQL = f"""
+WITH {_JOINED}
+SELECT solution, fork, archive, licensed,
+       CAST(count(*) FILTER (WHERE tested) AS BIGINT) AS tested,
+       CAST(count(*) AS BIGINT) AS total,
+       round_even(count(*) FILTER (WHERE tested) * 100.0 / count(*) * 10, 0) / 10 AS pct_tested
+FROM j WHERE solution IS NOT NULL GROUP BY ALL"""
+
+TESTING_TREND_BY_QUARTER_SQL = f"""
+WITH {_JOINED}
+SELECT quarter_start, solution, CAST(count(*) FILTER (WHERE tested) AS BIGINT) AS tested,
+       CAST(count(*) AS BIGINT) AS total,
+       count(*) FILTER (WHERE tested) * 100.0 / count(*) AS pct_tested
+FROM j WHERE solution IS NOT NULL AND quarter_start IS NOT NULL GROUP BY ALL"""
+
+LANGUAGE_TREND_BY_QUARTER_SQL = f"""
+WITH {_JOINED},
+c AS (SELECT quarter_start, language, count(*) AS n FROM j
+      WHERE language IS NOT NULL AND quarter_start IS NOT NULL GROUP BY ALL)
+SELECT quarter_start, language, CAST(n AS BIGINT) AS n_programs,
+       n * 1.0 / sum(n) OVER (PARTITION BY quarter_start) AS share
+FROM c"""
+
+ORPHAN_REFERENCES_SQL = """
+SELECT 'programs' AS child_table, CAST(repository AS VARCHAR) AS parent_key,
+       CAST(count(*) AS BIGINT) AS n_rows
+FROM programs WHERE repository NOT IN (SELECT ID FROM repositories WHERE ID IS NOT NULL)
+GROUP BY repository
+UNION ALL
+SELECT 'testing_files', program, CAST(count(*) AS BIGINT) FROM testing_files
+WHERE program NOT IN (SELECT ID FROM programs WHERE ID IS NOT NULL) GROUP BY program
+UNION ALL
+SELECT 'source_files', CAST(repository AS VARCHAR), CAST(count(*) AS BIGINT) FROM source_files
+WHERE repository NOT IN (SELECT ID FROM repositories WHERE ID IS NOT NULL) GROUP BY repository"""
+
+_SOL = ", ".join(f"'{s}'" for s in SOLUTIONS)
+_LANG = ", ".join(f"'{s}'" for s in PROGRAM_LANGUAGES)
+
+METADATA_VALIDATION_REPORT_SQL = f"""
+WITH rd AS (SELECT ID, count(*) AS c FROM repositories GROUP BY ID),
+pd AS (SELECT ID, count(*) AS c FROM programs GROUP BY ID),
+td AS (SELECT file, count(*) AS c FROM testing_files GROUP BY file),
+rules AS (
+  SELECT 'repositories' AS table_name, 'duplicate_id' AS rule,
+         (SELECT coalesce(sum(c), 0) FROM rd WHERE c > 1) AS n_bad
+  UNION ALL SELECT 'repositories', 'bad_created',
+         (SELECT count(*) FROM repositories
+          WHERE NOT {sq.missing('created')} AND {sq.parse_time('created')} IS NULL)
+  UNION ALL SELECT 'repositories', 'null_forks',
+         (SELECT count(*) FROM repositories WHERE forks IS NULL)
+  UNION ALL SELECT 'programs', 'duplicate_id', (SELECT coalesce(sum(c), 0) FROM pd WHERE c > 1)
+  UNION ALL SELECT 'programs', 'bad_solution',
+         (SELECT count(*) FROM programs WHERE {sq.missing('solution')}
+                                           OR solution NOT IN ({_SOL}))
+  UNION ALL SELECT 'programs', 'bad_language',
+         (SELECT count(*) FROM programs WHERE {sq.missing('language')}
+                                           OR language NOT IN ({_LANG}))
+  UNION ALL SELECT 'programs', 'orphan_repository',
+         (SELECT count(*) FROM programs
+          WHERE repository NOT IN (SELECT ID FROM repositories WHERE ID IS NOT NULL))
+  UNION ALL SELECT 'programs', 'bad_testing',
+         (SELECT count(*) FROM programs
+          WHERE NOT {sq.missing('testing')} AND {sq.decode_list('testing')} IS NULL)
+  UNION ALL SELECT 'testing_files', 'duplicate_file',
+         (SELECT coalesce(sum(c), 0) FROM td WHERE c > 1)
+  UNION ALL SELECT 'testing_files', 'orphan_program',
+         (SELECT count(*) FROM testing_files
+          WHERE program NOT IN (SELECT ID FROM programs WHERE ID IS NOT NULL))),
+sizes AS (SELECT 'repositories' AS table_name, count(*) AS n_rows FROM repositories
+          UNION ALL SELECT 'programs', count(*) FROM programs
+          UNION ALL SELECT 'testing_files', count(*) FROM testing_files)
+SELECT r.table_name, r.rule, CAST(r.n_bad AS BIGINT) AS n_bad, CAST(s.n_rows AS BIGINT) AS n_rows
+FROM rules r JOIN sizes s USING (table_name)"""
+
+CURATE_PROGRAMS_SQL = f"""
+SELECT ID, repository, directory,
+       CASE WHEN solution IN ({_SOL}) THEN solution END AS solution,
+       CASE WHEN language IN ({_LANG}) THEN language END AS language,
+       name, {sq.null_if_missing('description')} AS description,
+       {sq.null_if_missing('runtime')} AS runtime,
+       {sq.decode_list('testing')} AS testing, {sq.decode_list('tests')} AS tests,
+       {sq.nonempty_list('testing')} AS has_tests,
+       repository IN (SELECT ID FROM repositories WHERE ID IS NOT NULL) AS repository_known
+FROM (SELECT DISTINCT * FROM programs)"""
+
+_TLANG = ", ".join(f"'{s}'" for s in TEST_LANGUAGES)
+
+CURATE_TESTING_FILES_SQL = f"""
+SELECT file, CASE WHEN language IN ({_TLANG}) THEN language END AS language,
+       {sq.decode_list('techniques')} AS techniques, {sq.decode_list('keywords')} AS keywords,
+       program, program IN (SELECT ID FROM programs WHERE ID IS NOT NULL) AS program_known
+FROM (SELECT DISTINCT * FROM testing_files)"""

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from stackmine.functions import sqltext as sq
 from stackmine.functions.missing import is_missing
+from stackmine.sources.schemas import RAW_SCHEMAS
 from stackmine.sources.tables import read_table
 
 METADATA_TABLES = ("programs", "repositories", "testing_files")
@@ -73,3 +75,28 @@ def missing_values_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def programs_preview_job(spark: SparkSession, folder: str) -> DataFrame:
     return preview(read_table(spark, folder, "programs"), "ID", 3)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+DATASET_OVERVIEW_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST((SELECT count(*) FROM information_schema.columns WHERE table_name = '{t}')
+            AS INTEGER) AS n_columns FROM {t}""" for t in METADATA_TABLES)
+
+
+def _missing_sql() -> str:
+    parts = []
+    for table in ("programs", "repositories"):
+        for f in RAW_SCHEMAS[table].fields:
+            pred = sq.missing(f'"{f.name}"') if isinstance(f.dataType, StringType) \
+                else f'"{f.name}" IS NULL'
+            parts.append(f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, "
+                         f"CAST(count(*) FILTER (WHERE {pred}) AS BIGINT) AS n_missing "
+                         f"FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+MISSING_VALUES_SQL = _missing_sql()
+
+PROGRAMS_PREVIEW_SQL = "SELECT * FROM programs ORDER BY ID LIMIT 3"

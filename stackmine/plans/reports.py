@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stackmine.functions import sqltext as sq
 from stackmine.functions.lists import nonempty_list_flag
 from stackmine.functions.missing import null_if_missing
 from stackmine.functions.numeric import percent
@@ -161,3 +162,104 @@ def programs_per_repository_summary_job(spark: SparkSession, folder: str) -> Dat
 
 def programs_per_repository_histogram_job(spark: SparkSession, folder: str) -> DataFrame:
     return programs_per_repository_histogram(spark, _programs(spark, folder))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL over the raw tables stating what each report returns; the tests run
+# it in DuckDB and compare it with the Spark job.
+
+_P = f"""p AS (SELECT {sq.null_if_missing('solution')} AS solution,
+                      {sq.null_if_missing('language')} AS language FROM programs),
+pp AS (SELECT * FROM p WHERE solution IS NOT NULL AND language IS NOT NULL)"""
+
+PROGRAMS_BY_SOLUTION_SQL = f"""
+WITH {_P}
+SELECT solution, CAST(count(*) AS BIGINT) AS n,
+       count(*) * 100.0 / (SELECT count(*) FROM programs) AS pct
+FROM p WHERE solution IS NOT NULL GROUP BY solution"""
+
+LANGUAGE_BY_SOLUTION_SQL = f"""
+WITH {_P},
+c AS (SELECT language, solution, count(*) AS n FROM pp GROUP BY ALL),
+g AS (SELECT l.language, s.solution FROM (SELECT DISTINCT language FROM pp) l,
+                                         (SELECT DISTINCT solution FROM pp) s)
+SELECT g.language, g.solution, CAST(coalesce(c.n, 0) AS BIGINT) AS n,
+       CAST(sum(coalesce(c.n, 0)) OVER (PARTITION BY g.language) AS BIGINT) AS language_total
+FROM g LEFT JOIN c ON c.language = g.language AND c.solution = g.solution"""
+
+SOLUTION_LANGUAGE_CROSSTAB_SQL = f"""
+WITH {_P},
+c AS (SELECT solution, language, count(*) AS n FROM pp GROUP BY ALL),
+g AS (SELECT s.solution, l.language FROM (SELECT DISTINCT solution FROM pp) s,
+                                         (SELECT DISTINCT language FROM pp) l)
+SELECT g.solution, g.language, CAST(coalesce(c.n, 0) AS BIGINT) AS n
+FROM g LEFT JOIN c ON c.language = g.language AND c.solution = g.solution"""
+
+SOLUTION_LANGUAGE_DENSITY_SQL = f"""
+WITH {_P},
+c AS (SELECT DISTINCT solution, language FROM pp),
+t AS (SELECT count(DISTINCT solution) * count(DISTINCT language) AS total FROM pp)
+SELECT CAST((SELECT count(*) FROM c) AS BIGINT) AS nonzero_cells,
+       CAST(total AS BIGINT) AS total_cells,
+       CASE WHEN total = 0 THEN NULL ELSE (SELECT count(*) FROM c) * 100.0 / total END
+         AS pct_nonzero
+FROM t"""
+
+TESTING_ADOPTION_SQL = f"""
+SELECT solution, tested, total, round_even(tested * 100.0 / total * 10, 0) / 10 AS pct_tested
+FROM (SELECT {sq.null_if_missing('solution')} AS solution,
+             CAST(count(*) FILTER (WHERE {sq.nonempty_list('testing')}) AS BIGINT) AS tested,
+             CAST(count(*) AS BIGINT) AS total
+      FROM programs GROUP BY 1) WHERE solution IS NOT NULL"""
+
+
+def _histogram_sql(values: str, bins: int) -> str:
+    return f"""
+WITH v AS ({values}),
+r0 AS (SELECT min(x) AS a, max(x) AS b FROM v),
+r AS (SELECT CASE WHEN a = b THEN a - 0.5 ELSE a END AS lo,
+             CASE WHEN a = b THEN b + 0.5 ELSE b END AS hi FROM r0),
+g0 AS (SELECT x, lo, hi, (hi - lo) / {bins} AS w,
+              least(CAST(floor((x - lo) / ((hi - lo) / {bins})) AS BIGINT), {bins - 1}) AS i
+       FROM v, r),
+g AS (SELECT CASE WHEN x < lo + i * w THEN i - 1
+                  WHEN i < {bins - 1} AND x >= lo + (i + 1) * w THEN i + 1 ELSE i END AS bin
+      FROM g0),
+c AS (SELECT bin, count(*) AS n FROM g GROUP BY bin)
+SELECT CAST(k.bin AS INTEGER) AS bin, lo + k.bin * (hi - lo) / {bins} AS lo,
+       CASE WHEN k.bin = {bins - 1} THEN hi ELSE lo + (k.bin + 1) * (hi - lo) / {bins} END AS hi,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS n
+FROM (SELECT range AS bin FROM range({bins})) k CROSS JOIN r LEFT JOIN c ON c.bin = k.bin"""
+
+
+FORK_HISTOGRAM_SQL = _histogram_sql(
+    """SELECT CASE WHEN x > cap THEN cap ELSE x END AS x
+       FROM (SELECT CAST(forks AS DOUBLE) AS x FROM repositories WHERE forks IS NOT NULL),
+            (SELECT quantile_cont(CAST(forks AS DOUBLE), 0.99) AS cap FROM repositories)""", 50)
+
+PROGRAMS_PER_REPOSITORY_HISTOGRAM_SQL = _histogram_sql(
+    """SELECT CAST(least(count(*), 20) AS DOUBLE) AS x FROM programs
+       WHERE repository IS NOT NULL GROUP BY repository""", 20)
+
+FORK_SUMMARY_SQL = """
+SELECT CAST(median(forks) AS DOUBLE) AS median, avg(forks) AS mean,
+       CAST(count(*) FILTER (WHERE forks = 0) AS BIGINT) AS n_zero,
+       count(*) FILTER (WHERE forks = 0) * 100.0 / count(*) AS pct_zero,
+       CAST(count(*) AS BIGINT) AS n_rows
+FROM repositories"""
+
+CREATION_TREND_SQL = f"""
+SELECT CAST(date_trunc('quarter', ts) AS DATE) AS quarter_start,
+       CAST(year(ts) AS VARCHAR) || 'Q' || CAST(quarter(ts) AS VARCHAR) AS quarter,
+       CAST(count(*) AS BIGINT) AS n
+FROM (SELECT {sq.parse_time('created')} AS ts FROM repositories) WHERE ts IS NOT NULL
+GROUP BY ALL"""
+
+PROGRAMS_PER_REPOSITORY_SUMMARY_SQL = """
+WITH s AS (SELECT repository, count(*) AS size FROM programs
+           WHERE repository IS NOT NULL GROUP BY repository)
+SELECT CAST(count(*) AS BIGINT) AS n_repositories, CAST(median(size) AS DOUBLE) AS median,
+       avg(size) AS mean, CAST(max(size) AS BIGINT) AS max,
+       CAST(count(*) FILTER (WHERE size = 1) AS BIGINT) AS n_single,
+       count(*) FILTER (WHERE size = 1) * 100.0 / count(*) AS pct_single
+FROM s"""
