@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stackmine.functions import sqltext as sq
 from stackmine.functions.lists import trimmed_items
 from stackmine.functions.paths import extension, is_vendored, last_segment, parent_dir
 from stackmine.operators.common import broadcast_if_small, scalar_row
@@ -217,3 +218,97 @@ def file_type_profile_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def insecure_setting_scan_job(spark: SparkSession, folder: str) -> DataFrame:
     return insecure_setting_scan(_t(spark, folder, "source_files"), _t(spark, folder, "programs"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL over the raw tables stating what each job returns; the tests run it
+# in DuckDB and compare it with the Spark job.  Files are assigned to programs
+# here with a direct prefix join, the plain statement of the rule.
+
+DISCOVER_PROGRAMS_SQL = f"""
+SELECT DISTINCT CAST(repository AS VARCHAR) || '/' || path AS program_id, repository,
+       CASE WHEN strpos(path, '/') = 0 THEN CAST(repository AS VARCHAR)
+            ELSE CAST(repository AS VARCHAR) || '/' || regexp_extract(path, '^(.*)/[^/]*$', 1)
+       END AS directory,
+       CASE seg WHEN 'Pulumi.yaml' THEN 'Pulumi' WHEN 'Pulumi.yml' THEN 'Pulumi'
+                WHEN 'cdk.json' THEN 'AWS CDK' WHEN 'cdktf.json' THEN 'CDKTF' END AS solution
+FROM (SELECT repository, path, regexp_extract(path, '[^/]*$') AS seg FROM source_files)
+WHERE seg IN ('Pulumi.yaml', 'Pulumi.yml', 'cdk.json', 'cdktf.json')
+  AND NOT {sq.vendored('path')}"""
+
+PROGRAM_FILE_ASSIGNMENT_SQL = f"""
+WITH {sq.PROGRAM_FILES}
+SELECT repository, path, program, CAST(strlen(content) AS BIGINT) AS n_bytes FROM program_files"""
+
+DUPLICATE_FILE_CONTENTS_SQL = f"""
+WITH {sq.LATEST_FILES}
+SELECT sha256(content) AS content_sha256, CAST(count(*) AS BIGINT) AS n_files,
+       CAST(count(DISTINCT repository) AS BIGINT) AS n_repositories
+FROM latest_files GROUP BY 1 HAVING count(*) >= 2"""
+
+FILE_TYPE_PROFILE_SQL = f"""
+WITH {sq.LATEST_FILES},
+f AS (SELECT regexp_extract(path, '[^/]*$') AS seg, {sq.vendored('path')} AS vendored,
+             strlen(content) AS n_bytes FROM latest_files)
+SELECT CASE WHEN strpos(seg, '.') = 0 OR length(seg) - strpos(reverse(seg), '.') + 1 <= 1
+            THEN NULL ELSE lower(regexp_extract(seg, '[^.]*$')) END AS extension,
+       vendored, CAST(count(*) AS BIGINT) AS n_files, CAST(sum(n_bytes) AS BIGINT) AS total_bytes,
+       CAST(max(n_bytes) AS BIGINT) AS max_bytes
+FROM f GROUP BY ALL"""
+
+TAG_TEST_FILES_SQL = f"""
+WITH {sq.LATEST_FILES},
+f AS (SELECT repository, path, content,
+             CASE lower(regexp_extract(regexp_extract(path, '[^/]*$'), '\\.([^.]*)$', 1))
+               WHEN 'ts' THEN 'typescript' WHEN 'js' THEN 'javascript' WHEN 'py' THEN 'python'
+               WHEN 'go' THEN 'go' WHEN 'java' THEN 'java' WHEN 'cs' THEN 'csharp' END AS language
+      FROM latest_files WHERE NOT {sq.vendored('path')}),
+hits AS (SELECT f.repository, f.path, f.language, r.keyword, r.technique
+         FROM f JOIN (SELECT DISTINCT keyword, technique, language FROM keyword_rules) r
+           ON r.language = f.language AND contains(f.content, r.keyword))
+SELECT repository, path, language, list_sort(list(DISTINCT keyword)) AS keywords,
+       list_sort(list(DISTINCT technique)) AS techniques
+FROM hits GROUP BY ALL"""
+
+ROLLUP_TESTING_SQL = f"""
+WITH ids AS (SELECT DISTINCT ID AS program FROM programs),
+t AS (SELECT program, file,
+             list_transform({sq.decode_list('techniques')}, lambda x: trim(x)) AS techs
+      FROM testing_files),
+per AS (SELECT program, list_sort(list(DISTINCT file)) AS test_files,
+               list_sort(list_distinct(flatten(list(coalesce(techs, []::VARCHAR[]))))) AS techniques
+        FROM t GROUP BY program)
+SELECT ids.program, coalesce(per.test_files, []::VARCHAR[]) AS test_files,
+       coalesce(per.techniques, []::VARCHAR[]) AS techniques,
+       CAST(len(coalesce(per.test_files, []::VARCHAR[])) AS INTEGER) AS n_test_files
+FROM ids LEFT JOIN per USING (program)"""
+
+TESTING_CONSISTENCY_SQL = f"""
+WITH r AS ({ROLLUP_TESTING_SQL}),
+d AS (SELECT DISTINCT ID AS program,
+             list_distinct(coalesce(list_transform({sq.decode_list('testing')},
+                                                   lambda x: trim(x)), []::VARCHAR[])) AS declared
+      FROM programs),
+x AS (SELECT d.program,
+             list_sort(list_filter(d.declared, lambda t: NOT list_contains(r.techniques, t)))
+               AS only_declared,
+             list_sort(list_filter(r.techniques, lambda t: NOT list_contains(d.declared, t)))
+               AS only_found
+      FROM d JOIN r USING (program))
+SELECT program, list_sort(list_distinct(only_declared)) AS only_declared,
+       list_sort(list_distinct(only_found)) AS only_found
+FROM x WHERE len(only_declared) > 0 OR len(only_found) > 0"""
+
+INSECURE_SETTING_SCAN_SQL = f"""
+WITH {sq.PROGRAM_FILES},
+m AS (SELECT unnest(['publicReadAccess: true', '0.0.0.0/0', 'actions: [''*'']',
+                     'encrypted: false']) AS marker)
+SELECT f.program, m.marker, CAST(count(*) AS BIGINT) AS n_files
+FROM program_files f JOIN m ON contains(f.content, m.marker) GROUP BY ALL"""
+
+REDISTRIBUTABLE_SUBSET_SQL = f"""
+WITH {sq.LATEST_FILES}
+SELECT repository, path, content FROM latest_files
+WHERE repository IN (SELECT ID FROM repositories WHERE redistributable)
+  AND repository IN (SELECT repository FROM programs)
+  AND NOT {sq.vendored('path')}"""
