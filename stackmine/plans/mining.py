@@ -17,6 +17,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stackmine.functions import sqltext as sq
 from stackmine.functions.lists import nonempty_list_flag
 from stackmine.functions.missing import null_if_missing
 from stackmine.operators.common import broadcast_if_small, scalar_row
@@ -260,3 +261,83 @@ def cross_solution_resource_types_job(spark: SparkSession, folder: str) -> DataF
 
 def approx_distinct_resource_types_job(spark: SparkSession, folder: str) -> DataFrame:
     return approx_distinct_resource_types(_baskets(spark, folder))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL over the raw tables stating what each job returns; the tests run it
+# in DuckDB and compare it with the Spark job.
+
+RESOURCE_BASKETS_SQL = f"""
+WITH {sq.BASKETS}
+SELECT program, basket, CAST(len(basket) AS INTEGER) AS n_types FROM baskets"""
+
+_ITEMS = "items AS (SELECT program, solution, tested, unnest(basket) AS resource_type FROM baskets)"
+
+RESOURCE_TYPE_FREQUENCY_SQL = f"""
+WITH {sq.BASKETS}, {_ITEMS},
+sizes AS (SELECT solution, count(*) AS n FROM baskets WHERE solution IS NOT NULL GROUP BY 1)
+SELECT i.solution, i.resource_type, CAST(count(*) AS BIGINT) AS n_programs,
+       count(*) * 1.0 / any_value(s.n) AS support
+FROM items i JOIN sizes s USING (solution) GROUP BY i.solution, i.resource_type"""
+
+PROVIDER_MIX_SQL = f"""
+WITH {sq.BASKETS},
+prov AS (SELECT o.program, o.solution,
+                coalesce(list_sort(list(DISTINCT h.provider) FILTER (WHERE h.provider IS NOT NULL)),
+                         []::VARCHAR[]) AS providers
+         FROM owners o LEFT JOIN hits h ON h.program = o.program GROUP BY o.program, o.solution)
+SELECT solution, providers, CAST(count(*) AS BIGINT) AS n_programs
+FROM prov WHERE solution IS NOT NULL GROUP BY ALL"""
+
+_PAIRS = """pairs AS (SELECT DISTINCT a.program, a.resource_type AS type_a, b.resource_type AS type_b
+                  FROM items a JOIN items b ON a.program = b.program
+                   AND a.resource_type < b.resource_type)"""
+
+RESOURCE_COOCCURRENCE_SQL = f"""
+WITH {sq.BASKETS}, {_ITEMS}, {_PAIRS},
+freq AS (SELECT resource_type, count(*) AS n FROM items GROUP BY 1),
+nb AS (SELECT count(*) AS n FROM baskets),
+pc AS (SELECT type_a, type_b, count(*) AS n_both FROM pairs GROUP BY ALL HAVING count(*) >= 5)
+SELECT pc.type_a, pc.type_b, CAST(pc.n_both AS BIGINT) AS n_both,
+       pc.n_both * 1.0 / nb.n AS support, pc.n_both * 1.0 * nb.n / (fa.n * fb.n) AS lift
+FROM pc JOIN freq fa ON fa.resource_type = pc.type_a JOIN freq fb ON fb.resource_type = pc.type_b,
+     nb"""
+
+COOCCURRENCE_DENSITY_SQL = f"""
+WITH {sq.BASKETS}, {_ITEMS}, {_PAIRS},
+t AS (SELECT count(DISTINCT resource_type) AS n FROM items),
+z AS (SELECT count(*) AS n FROM (SELECT DISTINCT type_a, type_b FROM pairs))
+SELECT CAST(t.n AS BIGINT) AS n_types, CAST(t.n * (t.n - 1) / 2 AS BIGINT) AS total_pairs,
+       CAST(z.n AS BIGINT) AS nonzero_pairs,
+       CASE WHEN t.n * (t.n - 1) / 2 = 0 THEN NULL ELSE z.n * 100.0 / (t.n * (t.n - 1) / 2) END
+         AS pct_nonzero
+FROM t, z"""
+
+COHORT_CONTRAST_SQL = f"""
+WITH {sq.BASKETS}, {_ITEMS},
+c AS (SELECT count(*) FILTER (WHERE tested) AS t, count(*) FILTER (WHERE NOT tested) AS u
+      FROM baskets),
+n AS (SELECT resource_type, count(*) FILTER (WHERE tested) AS n_tested,
+             count(*) FILTER (WHERE NOT tested) AS n_untested FROM items GROUP BY 1)
+SELECT resource_type, CAST(n_tested AS BIGINT) AS n_tested, CAST(n_untested AS BIGINT) AS n_untested,
+       CASE WHEN c.t = 0 THEN NULL ELSE n_tested * 1.0 / c.t END AS support_tested,
+       CASE WHEN c.u = 0 THEN NULL ELSE n_untested * 1.0 / c.u END AS support_untested,
+       (CASE WHEN c.t = 0 THEN NULL ELSE n_tested * 1.0 / c.t END)
+         - (CASE WHEN c.u = 0 THEN NULL ELSE n_untested * 1.0 / c.u END) AS diff
+FROM n, c"""
+
+ANOMALY_SCORES_SQL = f"""
+WITH {sq.BASKETS}, {_ITEMS},
+b AS (SELECT count(*) FILTER (WHERE tested) AS b FROM baskets),
+k AS (SELECT resource_type, count(*) AS k FROM items WHERE tested GROUP BY 1),
+s AS (SELECT i.program, avg(-ln((coalesce(k.k, 0) + 1) * 1.0 / (b.b + 2))) AS score
+      FROM items i LEFT JOIN k USING (resource_type), b GROUP BY i.program)
+SELECT bs.program, s.score, CAST(len(bs.basket) AS INTEGER) AS n_types, bs.tested
+FROM baskets bs LEFT JOIN s USING (program)"""
+
+CROSS_SOLUTION_RESOURCE_TYPES_SQL = f"""
+WITH {sq.BASKETS}, {_ITEMS}
+SELECT resource_type, list_sort(list(DISTINCT solution)) AS solutions,
+       CAST(count(DISTINCT solution) AS INTEGER) AS n_solutions,
+       CAST(count(*) AS BIGINT) AS n_programs
+FROM items WHERE solution IS NOT NULL GROUP BY resource_type"""
