@@ -99,3 +99,41 @@ def template_diff_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def template_diff_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return template_diff_summary(read_table(spark, folder, "template_edits"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL over the raw tables stating what each job returns; the tests run it
+# in DuckDB and compare it with the Spark job.
+
+LATE_CHANGE_REPORT_SQL = """
+SELECT DISTINCT change_id, program, committed_at, received_at,
+       (epoch_us(received_at) - epoch_us(committed_at)) / 3600000000.0 AS delay_hours
+FROM program_changes
+WHERE epoch_us(received_at) - epoch_us(committed_at) > 7 * 24 * 3600000000"""
+
+_DIFF = """d AS (
+  SELECT edit_id, iac_format, initial_template, expected_template,
+         list_filter(list_transform(string_split(initial_template, chr(10)),
+                                    lambda x: regexp_replace(x, '\\r$', '')), lambda x: x <> '') AS b,
+         list_filter(list_transform(string_split(expected_template, chr(10)),
+                                    lambda x: regexp_replace(x, '\\r$', '')), lambda x: x <> '') AS a
+  FROM template_edits WHERE expected_template IS NOT NULL)"""
+
+TEMPLATE_DIFF_SQL = f"""
+WITH {_DIFF}
+SELECT edit_id, iac_format,
+       CAST(levenshtein(initial_template, expected_template) AS INTEGER) AS edit_distance,
+       list_sort(list_distinct(list_filter(a, lambda x: NOT list_contains(b, x)))) AS added_lines,
+       list_sort(list_distinct(list_filter(b, lambda x: NOT list_contains(a, x)))) AS removed_lines
+FROM d"""
+
+TEMPLATE_DIFF_SUMMARY_SQL = f"""
+WITH t AS ({TEMPLATE_DIFF_SQL}),
+s AS (SELECT iac_format, count(*) AS n_edits, avg(edit_distance) AS mean_edit_distance,
+             avg(len(added_lines)) AS mean_added, avg(len(removed_lines)) AS mean_removed
+      FROM t GROUP BY 1),
+m AS (SELECT iac_format, count(*) FILTER (WHERE expected_template IS NULL) AS n_missing
+      FROM template_edits GROUP BY 1)
+SELECT m.iac_format, CAST(coalesce(s.n_edits, 0) AS BIGINT) AS n_edits, s.mean_edit_distance,
+       s.mean_added, s.mean_removed, CAST(m.n_missing AS BIGINT) AS n_missing_expected
+FROM m LEFT JOIN s USING (iac_format)"""

@@ -147,3 +147,41 @@ def graph_components_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def graph_feature_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
     return graph_feature_clusters(graph_features(_edges(spark, folder)))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL over the raw tables stating what each job returns; the tests run it
+# in DuckDB and compare it with the Spark job.  Paths are enumerated here.
+
+_EDGES = "e AS (SELECT DISTINCT program, src, dst FROM dependency_edges WHERE src <> dst)"
+
+GRAPH_FEATURES_SQL = f"""
+WITH {_EDGES},
+nodes AS (SELECT program, count(*) AS n_nodes FROM
+          (SELECT program, src AS node FROM e UNION SELECT program, dst FROM e) GROUP BY 1),
+od AS (SELECT program, max(d) AS m FROM (SELECT program, src, count(*) AS d FROM e GROUP BY ALL)
+       GROUP BY 1),
+id AS (SELECT program, max(d) AS m FROM (SELECT program, dst, count(*) AS d FROM e GROUP BY ALL)
+       GROUP BY 1),
+ne AS (SELECT program, count(*) AS n FROM e GROUP BY 1),
+k AS (SELECT program, count(DISTINCT kind) AS n FROM dependency_edges WHERE src <> dst GROUP BY 1)
+SELECT program, CAST(n_nodes AS BIGINT) AS n_nodes, CAST(ne.n AS BIGINT) AS n_edges,
+       CAST(od.m AS BIGINT) AS max_out_degree, CAST(id.m AS BIGINT) AS max_in_degree,
+       2.0 * ne.n / n_nodes AS mean_degree, CAST(k.n AS BIGINT) AS n_kinds
+FROM nodes JOIN ne USING (program) JOIN od USING (program) JOIN id USING (program)
+     JOIN k USING (program)"""
+
+TWO_HOP_MOTIFS_SQL = f"""
+WITH {_EDGES},
+t AS (SELECT program, node, min(type) AS type FROM (
+        SELECT program, src AS node, src_type AS type FROM dependency_edges
+        UNION ALL SELECT program, dst, dst_type FROM dependency_edges) GROUP BY ALL),
+p AS (SELECT a.program, a.src AS x, a.dst AS y, b.dst AS z
+      FROM e a JOIN e b ON a.program = b.program AND a.dst = b.src WHERE a.src <> b.dst)
+SELECT tx.type AS type_x, ty.type AS type_y, tz.type AS type_z,
+       CAST(count(*) AS BIGINT) AS n_paths, CAST(count(DISTINCT p.program) AS BIGINT) AS n_programs
+FROM p JOIN t tx ON tx.program = p.program AND tx.node = p.x
+       JOIN t ty ON ty.program = p.program AND ty.node = p.y
+       JOIN t tz ON tz.program = p.program AND tz.node = p.z
+WHERE tx.type IS NOT NULL AND ty.type IS NOT NULL AND tz.type IS NOT NULL
+GROUP BY ALL"""

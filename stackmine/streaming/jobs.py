@@ -183,3 +183,38 @@ def change_stream_quarterly_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_repository_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
     return upsert_repository_snapshot(spark, folder)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL over the whole table stating the final state the streams reach; the
+# tests run it in DuckDB and compare it with the streaming jobs.
+
+SOURCE_FILE_STREAM_INGEST_SQL = """
+WITH v AS (SELECT repository, path, count(DISTINCT (crawled_at, content)) AS n_versions
+           FROM source_files GROUP BY ALL),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY repository, path
+                       ORDER BY crawled_at DESC, content DESC) AS rn FROM source_files)
+      WHERE rn = 1)
+SELECT l.repository, l.path, l.content, l.crawled_at, CAST(v.n_versions AS BIGINT) AS n_versions
+FROM l JOIN v USING (repository, path)"""
+
+CHANGE_STREAM_QUARTERLY_SQL = """
+WITH c AS (SELECT DISTINCT * FROM program_changes)
+SELECT CAST(date_trunc('quarter', committed_at) AS DATE) AS quarter_start, action,
+       CAST(count(DISTINCT change_id) AS BIGINT) AS n_changes,
+       CAST(count(DISTINCT program) AS BIGINT) AS n_programs,
+       CAST(count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(committed_at)
+                                   > 86400000000) AS BIGINT) AS n_late
+FROM c GROUP BY ALL"""
+
+_T = ("(CASE WHEN regexp_matches(updated, '^\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}:\\d{2}"
+      "(Z|\\+00:00)?$') THEN try_strptime(substr(updated, 1, 10) || ' ' || substr(updated, 12, 8),"
+      " '%Y-%m-%d %H:%M:%S') END)")
+
+UPSERT_REPOSITORY_SNAPSHOT_SQL = f"""
+SELECT ID, url, updated, forks, created, pushed, programs FROM (
+  SELECT *, row_number() OVER (PARTITION BY ID ORDER BY {_T} DESC NULLS LAST,
+                               forks DESC NULLS LAST, url DESC NULLS LAST,
+                               created DESC NULLS LAST, pushed DESC NULLS LAST,
+                               programs DESC NULLS LAST) AS rn
+  FROM repositories) WHERE rn = 1"""
