@@ -12,7 +12,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     """Write ``df`` as Parquet at ``path`` and return the path."""
     writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # Many partition folders: let each task commit its own files instead of
+        # the driver moving every file one by one at the end.  The target is a
+        # fresh folder per run, so a failed run leaves nothing a reader trusts.
+        writer = writer.partitionBy(*partition_by).option(
+            "mapreduce.fileoutputcommitter.algorithm.version", "2")
     writer.parquet(path)
     return path
 
