@@ -84,15 +84,15 @@ program_files AS (SELECT repository, path, content, program, solution, language,
                   FROM matched WHERE rn = 1)"""
 
 BASKETS = f"""{PROGRAM_FILES},
-owners AS (SELECT DISTINCT program, solution, language, tested FROM program_files),
+owners AS (SELECT DISTINCT program, repository, solution, language, tested FROM program_files),
 hits AS (
   SELECT DISTINCT f.program, a.resource_type, a.provider
   FROM program_files f JOIN (SELECT DISTINCT solution, language, raw_type, resource_type, provider
                              FROM resource_aliases) a
     ON a.solution = f.solution AND a.language = f.language AND contains(f.content, a.raw_type)),
 baskets AS (
-  SELECT o.program, o.solution, o.language, o.tested,
+  SELECT o.program, o.repository, o.solution, o.language, o.tested,
          coalesce(list_sort(list(DISTINCT h.resource_type) FILTER (WHERE h.resource_type IS NOT NULL)),
                   []::VARCHAR[]) AS basket
   FROM owners o LEFT JOIN hits h ON h.program = o.program
-  GROUP BY o.program, o.solution, o.language, o.tested)"""
+  GROUP BY o.program, o.repository, o.solution, o.language, o.tested)"""

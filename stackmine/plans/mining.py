@@ -38,13 +38,13 @@ def resource_matches(source_files: DataFrame, programs: DataFrame, aliases: Data
                      ) -> tuple[DataFrame, DataFrame]:
     """``(owners, matches)``.
 
-    ``owners``: ``(program, solution, language, tested)`` of every program with at
+    ``owners``: ``(program, repository, solution, language, tested)`` of every program with at
     least one belonging file.  ``matches``: distinct ``(program, resource_type,
     provider)`` found in its files.  The alias table is broadcast after a size
     check and joined on (solution, language); the substring test runs map-side.
     """
     files = program_files(source_files, programs, _program_meta())
-    owners = files.select("program", "solution", "language", "tested").distinct()
+    owners = files.select("program", "repository", "solution", "language", "tested").distinct()
     alias = broadcast_if_small(aliases.select("solution", "language", "raw_type",
                                               "resource_type", "provider").distinct())
     matches = (files.join(alias, ["solution", "language"])
@@ -55,12 +55,12 @@ def resource_matches(source_files: DataFrame, programs: DataFrame, aliases: Data
 
 def basket_table(source_files: DataFrame, programs: DataFrame, aliases: DataFrame,
                  item: str = "resource_type") -> DataFrame:
-    """``(program, solution, language, tested, basket)``; the basket is the sorted
-    distinct ``item`` values (resource types or providers), possibly empty."""
+    """``(program, repository, solution, language, tested, basket)``; the basket is the
+    sorted distinct ``item`` values (resource types or providers), possibly empty."""
     owners, matches = resource_matches(source_files, programs, aliases)
     per_prog = matches.groupBy("program").agg(F.array_sort(F.collect_set(item)).alias("basket"))
     return owners.join(per_prog, "program", "left").select(
-        "program", "solution", "language", "tested",
+        "program", "repository", "solution", "language", "tested",
         F.coalesce("basket", _empty()).alias("basket"))
 
 
@@ -211,6 +211,31 @@ def approx_distinct_resource_types(baskets: DataFrame, rsd: float = 0.01) -> Dat
                 "n_programs_approx")))
 
 
+def resource_type_trend_by_quarter(baskets: DataFrame, repositories: DataFrame) -> DataFrame:
+    """Share of baskets holding each resource type, by the creation quarter of the
+    program's repository (repositories deduplicated by latest ``updated`` text).
+
+    Baskets are counted per repository before the join, so the join sees one row
+    per (repository, type) and a repository with many programs is no hot key.
+    """
+    from stackmine.functions.times import parse_utc_time, quarter_start
+    from stackmine.plans.curation import latest_repositories
+    repos = latest_repositories(repositories, by_parsed_time=False, with_forks=False).select(
+        F.col("ID").alias("repository"),
+        quarter_start(parse_utc_time("created")).alias("quarter_start")).where(
+        F.col("quarter_start").isNotNull())
+    per_repo_type = _items(baskets, "repository").groupBy("repository", "resource_type").agg(
+        F.count(F.lit(1)).alias("_n"))
+    per_repo = baskets.groupBy("repository").agg(F.count(F.lit(1)).alias("_b"))
+    totals = per_repo.join(repos, "repository").groupBy("quarter_start").agg(
+        F.sum("_b").alias("n_baskets"))
+    counts = per_repo_type.join(repos, "repository").groupBy("quarter_start", "resource_type").agg(
+        F.sum("_n").cast("bigint").alias("n_programs"))
+    return counts.join(totals, "quarter_start").select(
+        "quarter_start", "resource_type", "n_programs",
+        (F.col("n_programs") / F.col("n_baskets")).alias("share"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def _baskets(spark: SparkSession, folder: str, item: str = "resource_type") -> DataFrame:
@@ -259,6 +284,11 @@ def cross_solution_resource_types_job(spark: SparkSession, folder: str) -> DataF
     return cross_solution_resource_types(_baskets(spark, folder))
 
 
+def resource_type_trend_by_quarter_job(spark: SparkSession, folder: str) -> DataFrame:
+    return resource_type_trend_by_quarter(_baskets(spark, folder),
+                                          read_table(spark, folder, "repositories"))
+
+
 def approx_distinct_resource_types_job(spark: SparkSession, folder: str) -> DataFrame:
     return approx_distinct_resource_types(_baskets(spark, folder))
 
@@ -341,3 +371,18 @@ SELECT resource_type, list_sort(list(DISTINCT solution)) AS solutions,
        CAST(count(DISTINCT solution) AS INTEGER) AS n_solutions,
        CAST(count(*) AS BIGINT) AS n_programs
 FROM items WHERE solution IS NOT NULL GROUP BY resource_type"""
+
+RESOURCE_TYPE_TREND_BY_QUARTER_SQL = f"""
+WITH {sq.BASKETS},
+repos AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ID
+                           ORDER BY updated DESC NULLS LAST, url DESC NULLS LAST) AS rn
+                         FROM repositories) WHERE rn = 1),
+bq AS (SELECT b.program, b.basket, CAST(date_trunc('quarter', {sq.parse_time('r.created')}) AS DATE)
+                AS quarter_start
+       FROM baskets b JOIN (SELECT DISTINCT program, repository FROM program_files) pf USING (program)
+       JOIN repos r ON r.ID = pf.repository),
+tot AS (SELECT quarter_start, count(*) AS n FROM bq WHERE quarter_start IS NOT NULL GROUP BY 1),
+c AS (SELECT quarter_start, unnest(basket) AS resource_type FROM bq WHERE quarter_start IS NOT NULL)
+SELECT c.quarter_start, c.resource_type, CAST(count(*) AS BIGINT) AS n_programs,
+       count(*) * 1.0 / any_value(tot.n) AS share
+FROM c JOIN tot USING (quarter_start) GROUP BY c.quarter_start, c.resource_type"""

@@ -24,7 +24,7 @@ def programs_by_solution(programs: DataFrame) -> DataFrame:
     """Programs per non-missing solution and their share of all program rows."""
     out = share_of_total(programs.select(null_if_missing("solution").alias("solution")),
                          "solution", "n", "pct")
-    return out.select("solution", "n", "pct")
+    return out.select("solution", "n", "pct").orderBy(F.desc("n"), "solution")
 
 
 def _solution_language(programs: DataFrame) -> DataFrame:
@@ -37,7 +37,8 @@ def language_by_solution(programs: DataFrame) -> DataFrame:
     counts = pair_counts(_solution_language(programs), "language", "solution")
     full = filled_matrix(counts, "language", "solution")
     return with_row_totals(full, "language", "n", "language_total").select(
-        "language", "solution", "n", "language_total")
+        "language", "solution", "n", "language_total").orderBy(
+        F.desc("language_total"), "language", "solution")
 
 
 def solution_language_crosstab(programs: DataFrame) -> DataFrame:
@@ -98,7 +99,8 @@ def creation_trend(repositories: DataFrame) -> DataFrame:
     qs = quarter_start(parse_utc_time("created"))
     return (repositories.select(qs.alias("quarter_start")).where(F.col("quarter_start").isNotNull())
             .groupBy("quarter_start").agg(F.count(F.lit(1)).alias("n"))
-            .select("quarter_start", quarter_label("quarter_start").alias("quarter"), "n"))
+            .select("quarter_start", quarter_label("quarter_start").alias("quarter"), "n")
+            .orderBy("quarter_start"))
 
 
 def programs_per_repository_summary(programs: DataFrame) -> DataFrame:
