@@ -608,3 +608,12 @@ SELECT file, CASE WHEN language IN ({_TLANG}) THEN language END AS language,
        {sq.decode_list('techniques')} AS techniques, {sq.decode_list('keywords')} AS keywords,
        program, program IN (SELECT ID FROM programs WHERE ID IS NOT NULL) AS program_known
 FROM (SELECT DISTINCT * FROM testing_files)"""
+
+CURATE_REPOSITORIES_SQL = f"""
+WITH {_REPOS_BY_TIME.replace("url DESC NULLS LAST", "forks DESC NULLS LAST, url DESC NULLS LAST, downloaded DESC NULLS LAST, name DESC NULLS LAST, description DESC NULLS LAST, licenses DESC NULLS LAST, redistributable DESC NULLS LAST, created DESC NULLS LAST, pushed DESC NULLS LAST, fork DESC NULLS LAST, archive DESC NULLS LAST, programs DESC NULLS LAST")}
+SELECT ID, url, downloaded, name, {sq.null_if_missing('description')} AS description,
+       {sq.decode_list('licenses')} AS licenses, redistributable,
+       {sq.parse_time('created')} AS created, {sq.parse_time('updated')} AS updated,
+       {sq.parse_time('pushed')} AS pushed, fork, forks, archive,
+       {sq.decode_list('programs')} AS programs
+FROM repos"""

@@ -100,3 +100,10 @@ def _missing_sql() -> str:
 MISSING_VALUES_SQL = _missing_sql()
 
 PROGRAMS_PREVIEW_SQL = "SELECT * FROM programs ORDER BY ID LIMIT 3"
+
+SCHEMA_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT table_name, CAST(ordinal_position AS INTEGER) AS position, column_name,
+       CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint'
+                      WHEN 'BOOLEAN' THEN 'boolean' WHEN 'INTEGER' THEN 'int'
+                      WHEN 'DOUBLE' THEN 'double' ELSE lower(data_type) END AS data_type
+FROM information_schema.columns WHERE table_name = '{t}'""" for t in METADATA_TABLES)
