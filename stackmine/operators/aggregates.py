@@ -25,12 +25,11 @@ def share_of_total(df: DataFrame, key: str | Column, name: str = "n", pct: str =
                    ) -> DataFrame:
     """Counts per non-null key and their percentage of all rows (null keys included).
 
-    The grouped counts include the null key, so the total is the sum over the
-    grouped rows: a second tiny aggregate instead of a second scan.
+    The total is a one-row count of the (column-pruned) input, fetched first.
     """
     k = F.col(key) if isinstance(key, str) else key
-    grouped = df.groupBy(k.alias("_k")).agg(F.count(F.lit(1)).alias(name)).cache()
-    total = scalar_row(grouped.agg(F.sum(name).alias("t"))).get("t") or 0
+    total = scalar_row(df.agg(F.count(F.lit(1)).alias("t"))).get("t") or 0
+    grouped = df.groupBy(k.alias("_k")).agg(F.count(F.lit(1)).alias(name))
     out = grouped.where(F.col("_k").isNotNull()).select(
         "_k", name, percent(F.col(name), F.lit(total)).alias(pct))
     return out.withColumnRenamed("_k", key if isinstance(key, str) else "key")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stackmine.plans import profile, reports
+from stackmine.session import ensure_checkpoint_dir
 from stackmine.sources.sinks import output_dir, write_table
 from stackmine.sources.tables import read_table
 
@@ -41,6 +42,7 @@ def exploration_report_job(spark: SparkSession, folder: str, out: str | None = N
     """Load the three metadata tables, write every report under ``out`` (one Parquet
     table each) and return an index ``(report, path, n_rows)``."""
     base = output_dir(spark, "exploration_report", out)
+    ensure_checkpoint_dir(spark)
     programs = read_table(spark, folder, "programs").cache()
     repositories = read_table(spark, folder, "repositories").cache()
     testing_files = read_table(spark, folder, "testing_files")
@@ -49,4 +51,7 @@ def exploration_report_job(spark: SparkSession, folder: str, out: str | None = N
         path = write_table(df.coalesce(1), f"{base}/{name}")
         written.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("report"), F.lit(path).alias("path"), "n_rows"))
-    return reduce(DataFrame.unionByName, written)
+    index = reduce(DataFrame.unionByName, written).checkpoint()
+    programs.unpersist()
+    repositories.unpersist()
+    return index

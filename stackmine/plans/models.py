@@ -43,7 +43,7 @@ def testing_predictor(baskets: DataFrame, holdout: float = 0.2, reg: float = 0.0
         "split", F.when(F.pmod(F.xxhash64("program"), F.lit(1000)) < int(holdout * 1000),
                         F.lit("holdout")).otherwise(F.lit("train"))).withColumn(
         "label", F.col("tested").cast("double"))
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=100)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=50)
     model = Pipeline(stages=[*_feature_stages(), lr]).fit(data.where(F.col("split") == "train"))
     scored = model.transform(data)
     return scored.select("program", "split", "tested",
