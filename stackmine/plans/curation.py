@@ -156,63 +156,54 @@ def _key_counts(df: DataFrame, key: str, extra: dict[str, Column]) -> DataFrame:
                                *[F.count_if(v).alias(k) for k, v in extra.items()])
 
 
-def _rule(table: str, rule: str, counts: DataFrame, col: str) -> DataFrame:
-    return counts.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                         F.coalesce(F.col(col), F.lit(0)).cast("bigint").alias("n_bad"))
-
-
 def metadata_validation_report(repositories: DataFrame, programs: DataFrame,
                                testing_files: DataFrame) -> DataFrame:
     """Rows breaking each documented rule, per table; every rule appears.
 
-    Each table is pre-aggregated to one row per key, so duplicate and parent
-    checks handle one row per distinct key; the per-rule counts are one-row
-    aggregates joined to the row counts by table name.
+    Each table is aggregated once: per key first (so duplicate checks see one
+    row per key), then to one row of rule counts that is unpivoted.  Parent
+    checks count child keys first, so the anti-join sees one row per distinct
+    key.
     """
     repo_ids = repositories.select(F.col("ID").alias("_pid")).distinct()
     prog_ids = programs.select(F.col("ID").alias("_pid")).distinct()
 
-    def summed(per_key: DataFrame, cols: list[str]) -> DataFrame:
-        return per_key.agg(
+    def rule_rows(table: str, per_key: DataFrame, rules: list[str]) -> DataFrame:
+        sums = per_key.agg(
             F.sum("_c").alias("n_rows"),
             F.sum(F.when(F.col("_c") > 1, F.col("_c"))).alias("duplicate"),
-            *[F.sum(c).alias(c) for c in cols])
-
-    def orphan_rows(child: DataFrame, col: str, parents: DataFrame) -> DataFrame:
+            *[F.sum(r).alias(r) for r in rules if r != "duplicate"])
+        stack = ", ".join(f"'{name}', `{col}`" for name, col in
+                          [(("duplicate_file" if table == "testing_files" else "duplicate_id")
+                            if r == "duplicate" else r, r) for r in rules])
+        return sums.selectExpr(f"'{table}' as table_name", "n_rows",
+                               f"stack({len(rules)}, {stack}) as (rule, n_bad)")
+
+    def orphan_row(table: str, rule: str, child: DataFrame, col: str, parents: DataFrame
+                   ) -> DataFrame:
         per = child.groupBy(F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
         return per.join(parents, per["_v"] == parents["_pid"], "left_anti").agg(
-            F.sum("_n").alias("orphans"))
-
-    repo = summed(_key_counts(repositories, "ID", {
-        "bad_created": present("created") & parse_utc_time("created").isNull(),
-        "null_forks": F.col("forks").isNull()}), ["bad_created", "null_forks"])
-    prog = summed(_key_counts(programs, "ID", {
-        "bad_solution": ~(present("solution") & F.col("solution").isin(*SOLUTIONS)),
-        "bad_language": ~(present("language") & F.col("language").isin(*PROGRAM_LANGUAGES)),
-        "bad_testing": present("testing") & decode_list("testing").isNull()}),
-        ["bad_solution", "bad_language", "bad_testing"])
-    tests = summed(_key_counts(testing_files, "file", {}), [])
-
-    rules = reduce(DataFrame.unionByName, [
-        _rule("repositories", "duplicate_id", repo, "duplicate"),
-        _rule("repositories", "bad_created", repo, "bad_created"),
-        _rule("repositories", "null_forks", repo, "null_forks"),
-        _rule("programs", "duplicate_id", prog, "duplicate"),
-        _rule("programs", "bad_solution", prog, "bad_solution"),
-        _rule("programs", "bad_language", prog, "bad_language"),
-        _rule("programs", "orphan_repository",
-              orphan_rows(programs, "repository", repo_ids), "orphans"),
-        _rule("programs", "bad_testing", prog, "bad_testing"),
-        _rule("testing_files", "duplicate_file", tests, "duplicate"),
-        _rule("testing_files", "orphan_program",
-              orphan_rows(testing_files, "program", prog_ids), "orphans"),
+            F.sum("_n").alias("n_bad")).select(
+            F.lit(table).alias("table_name"), F.lit(None).cast("bigint").alias("n_rows"),
+            F.lit(rule).alias("rule"), "n_bad")
+
+    rows = reduce(DataFrame.unionByName, [
+        rule_rows("repositories", _key_counts(repositories, "ID", {
+            "bad_created": present("created") & parse_utc_time("created").isNull(),
+            "null_forks": F.col("forks").isNull()}), ["duplicate", "bad_created", "null_forks"]),
+        rule_rows("programs", _key_counts(programs, "ID", {
+            "bad_solution": ~(present("solution") & F.col("solution").isin(*SOLUTIONS)),
+            "bad_language": ~(present("language") & F.col("language").isin(*PROGRAM_LANGUAGES)),
+            "bad_testing": present("testing") & decode_list("testing").isNull()}),
+            ["duplicate", "bad_solution", "bad_language", "bad_testing"]),
+        orphan_row("programs", "orphan_repository", programs, "repository", repo_ids),
+        rule_rows("testing_files", _key_counts(testing_files, "file", {}), ["duplicate"]),
+        orphan_row("testing_files", "orphan_program", testing_files, "program", prog_ids),
     ])
-    sizes = reduce(DataFrame.unionByName, [
-        df.select(F.lit(name).alias("table_name"),
-                  F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"))
-        for name, df in (("repositories", repo), ("programs", prog), ("testing_files", tests))])
-    return rules.join(F.broadcast(sizes), "table_name").select(
-        "table_name", "rule", "n_bad", "n_rows")
+    n_rows = F.max("n_rows").over(Window.partitionBy("table_name"))
+    return rows.select("table_name", "rule",
+                       F.coalesce(F.col("n_bad"), F.lit(0)).cast("bigint").alias("n_bad"),
+                       F.coalesce(n_rows, F.lit(0)).cast("bigint").alias("n_rows"))
 
 
 def orphan_references(repositories: DataFrame, programs: DataFrame, testing_files: DataFrame,

@@ -24,8 +24,7 @@ def graph_features(edges: DataFrame) -> DataFrame:
         "program").agg(F.max("d").alias("max_out_degree"), F.count(F.lit(1)).alias("_srcs"))
     in_deg = e.groupBy("program", "dst").agg(F.count(F.lit(1)).alias("d")).groupBy(
         "program").agg(F.max("d").alias("max_in_degree"))
-    nodes = (e.select("program", F.col("src").alias("node"))
-             .unionByName(e.select("program", F.col("dst").alias("node"))).distinct()
+    nodes = (e.select("program", F.explode(F.array("src", "dst")).alias("node")).distinct()
              .groupBy("program").agg(F.count(F.lit(1)).alias("n_nodes")))
     n_edges = e.groupBy("program").agg(F.count(F.lit(1)).alias("n_edges"))
     kinds = edges.where(F.col("src") != F.col("dst")).groupBy("program").agg(
@@ -38,12 +37,18 @@ def graph_features(edges: DataFrame) -> DataFrame:
                     F.col("n_kinds").cast("bigint")))
 
 
+def _endpoints(edges: DataFrame, with_type: bool = False) -> DataFrame:
+    """``(program, node[, type])`` for both ends of every row, from one scan."""
+    ends = F.explode(F.array(
+        F.struct(F.col("src").alias("node"), F.col("src_type").alias("type")),
+        F.struct(F.col("dst").alias("node"), F.col("dst_type").alias("type")))).alias("e")
+    out = edges.select("program", ends).select("program", "e.node", "e.type")
+    return out if with_type else out.select("program", "node")
+
+
 def node_types(edges: DataFrame) -> DataFrame:
     """``(program, node, type)``: the smallest non-null type given for the node."""
-    typed = (edges.select("program", F.col("src").alias("node"), F.col("src_type").alias("type"))
-             .unionByName(edges.select("program", F.col("dst").alias("node"),
-                                       F.col("dst_type").alias("type"))))
-    return typed.groupBy("program", "node").agg(F.min("type").alias("type"))
+    return _endpoints(edges, True).groupBy("program", "node").agg(F.min("type").alias("type"))
 
 
 def two_hop_motifs(edges: DataFrame) -> DataFrame:
@@ -89,12 +94,11 @@ def graph_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 20
     the shared folder to cut the lineage; the loop ends when no label changes.
     """
     ensure_checkpoint_dir(spark)
-    und = (edges.select("program", F.col("src").alias("a"), F.col("dst").alias("b"))
-           .unionByName(edges.select("program", F.col("dst").alias("a"), F.col("src").alias("b")))
+    both_ways = F.explode(F.array(F.struct(F.col("src").alias("a"), F.col("dst").alias("b")),
+                                  F.struct(F.col("dst").alias("a"), F.col("src").alias("b"))))
+    und = (edges.select("program", both_ways.alias("e")).select("program", "e.a", "e.b")
            .where(F.col("a") != F.col("b")).distinct().checkpoint())
-    labels = (edges.select("program", F.col("src").alias("node"))
-              .unionByName(edges.select("program", F.col("dst").alias("node"))).distinct()
-              .withColumn("label", F.col("node")).checkpoint())
+    labels = (_endpoints(edges).distinct().withColumn("label", F.col("node")).checkpoint())
     for _ in range(max_rounds):
         nb = und.join(labels.select("program", F.col("node").alias("b"), F.col("label").alias("l")),
                       ["program", "b"]).groupBy("program", F.col("a").alias("node")).agg(
