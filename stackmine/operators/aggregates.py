@@ -7,6 +7,8 @@ keys included.  Every aggregate is a single Spark aggregation with partial
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,6 +60,41 @@ def exact_quantile(c: str | Column, q: float) -> Column:
     return F.percentile(F.col(c) if isinstance(c, str) else c, F.lit(q))
 
 
+def exact_quantile_value(df: DataFrame, col: str, q: float, accuracy: int = 10_000
+                         ) -> float | None:
+    """Exact, linearly interpolated ``q`` quantile of a column, with bounded memory.
+
+    ``percentile`` over the whole column keeps one count per distinct value in a
+    single final buffer.  Here a quantile sketch first brackets the two order
+    statistics the interpolation needs (rank error at most n / accuracy); the
+    rows below the bracket are counted, and ``percentile`` runs only over the
+    rows inside it, at the fraction that lands on the same ranks.  If the
+    bracket misses (it cannot, within the sketch's guarantee), the whole column
+    is used.
+    """
+    x = F.col(col).cast("double")
+    vals = df.where(F.col(col).isNotNull()).select(x.alias("x"))
+    eps = 2.0 / accuracy
+    probs = F.array(F.lit(max(0.0, q - eps)), F.lit(min(1.0, q + eps)))
+    stats = scalar_row(vals.agg(F.count(F.lit(1)).alias("n"),
+                                F.percentile_approx("x", probs, accuracy).alias("b")))
+    n = stats.get("n") or 0
+    if n == 0:
+        return None
+    lo, hi = stats["b"]
+    h = (n - 1) * q
+    k1, k2 = math.floor(h), math.ceil(h)
+    inner = vals.where((F.col("x") >= lo) & (F.col("x") <= hi))
+    counts = scalar_row(vals.agg(F.count_if(F.col("x") < lo).alias("below"),
+                                 F.count_if((F.col("x") >= lo) & (F.col("x") <= hi)).alias("m")))
+    below, m = counts["below"], counts["m"]
+    if below <= k1 and below + m - 1 >= k2:
+        frac = 0.0 if m == 1 else (h - below) / (m - 1)
+        return scalar_row(inner.agg(F.percentile("x", F.lit(min(max(frac, 0.0), 1.0)))
+                                    .alias("v")))["v"]
+    return scalar_row(vals.agg(F.percentile("x", F.lit(q)).alias("v")))["v"]
+
+
 def histogram_edges(lo: float | None, hi: float | None, n: int) -> tuple[float, float]:
     """Range of the bins: the observed range, widened by 0.5 each way when empty."""
     if lo is None or hi is None:
@@ -123,12 +160,9 @@ def clipped_histogram(spark: SparkSession, values: DataFrame, col: str, n: int,
     """
     x = F.col(col)
     vals = values.where(x.isNotNull()).select(x.alias(col))
-    aggs = [F.min(col).alias("lo"), F.max(col).alias("hi")]
-    if cap_quantile is not None:
-        aggs.append(exact_quantile(col, cap_quantile).alias("cap"))
-    stats = scalar_row(vals.agg(*aggs))
+    stats = scalar_row(vals.agg(F.min(col).alias("lo"), F.max(col).alias("hi")))
     if cap_quantile is not None:
-        cap = stats.get("cap")
+        cap = exact_quantile_value(vals, col, cap_quantile)
     if stats.get("lo") is None:
         return histogram(spark, vals, col, n)
     lo, hi = float(stats["lo"]), float(stats["hi"])

@@ -89,3 +89,14 @@ def test_histogram_matches_numpy(spark, seed):
     got = [r.n for r in histogram(spark, df, "x", n_bins).orderBy("bin").collect()]
     want, _ = np.histogram(x, bins=n_bins)
     assert got == list(want)
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_bracketed_quantile_is_exact(spark, seed):
+    from stackmine.operators.aggregates import exact_quantile_value
+    rng = np.random.default_rng(seed)
+    x = (rng.integers(0, 5000, 3000) if seed % 2 else np.round(rng.exponential(50, 3000), 2))
+    df = spark.createDataFrame([(float(v),) for v in x] + [(None,)], "x double")
+    for q in (0.0, 0.5, 0.9, 0.99, 1.0):
+        assert exact_quantile_value(df, "x", q, accuracy=100) == pytest.approx(
+            float(np.quantile(x, q)), rel=1e-12)
