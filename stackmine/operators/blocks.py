@@ -27,15 +27,15 @@ def _blocks(n: F.Column, rows: int) -> F.Column:
     return F.greatest(F.lit(1), F.ceil(n / F.lit(float(rows)))).cast("int")
 
 
-def block_pairs(rows: DataFrame, bucket: str, key: str, payload: str,
+def block_pairs(rows: DataFrame, bucket: str | None, key: str, payload: str,
                 select: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], pd.DataFrame],
                 block_rows: int = 2048, query: str | None = None, database: str | None = None
                 ) -> DataFrame:
     """Score query rows against database rows of the same bucket, block by block.
 
-    ``rows`` holds ``bucket``, ``key`` (string) and ``payload`` (array of
-    numbers); ``query`` and ``database`` name boolean role columns (every row
-    plays both roles when omitted).  ``select(q_keys, q_mat, d_keys, d_mat)``
+    ``rows`` holds ``bucket`` (``None``: all rows form one bucket), ``key``
+    (string) and ``payload`` (array of numbers); ``query`` and ``database``
+    name boolean role columns (every row plays both roles when omitted).  ``select(q_keys, q_mat, d_keys, d_mat)``
     returns a frame with the ``PAIR_SCHEMA`` columns; it should skip a row
     paired with itself.
 
@@ -45,6 +45,8 @@ def block_pairs(rows: DataFrame, bucket: str, key: str, payload: str,
     """
     q = F.col(query) if query else F.lit(True)
     d = F.col(database) if database else F.lit(True)
+    if bucket is None:
+        return _single_bucket_pairs(rows, key, payload, select, block_rows, q, d)
     base = rows.select(F.col(bucket).cast("string").alias("bucket"), F.col(key).alias("key"),
                        F.col(payload).alias("payload"), q.alias("is_q"), d.alias("is_d"))
     sizes = base.groupBy("bucket").agg(
@@ -60,6 +62,22 @@ def block_pairs(rows: DataFrame, bucket: str, key: str, payload: str,
     groups = max(1, math.ceil(total / (2 * block_rows)))
     sized = base.join(sizes, "bucket").withColumn(
         "grp", F.pmod(F.xxhash64("bucket"), F.lit(groups)).cast("int"))
+    return _pairs_of_blocks(sized, select)
+
+
+def _single_bucket_pairs(rows, key, payload, select, block_rows, q, d) -> DataFrame:
+    """All rows in one bucket: the block counts are scalars, so no join is needed."""
+    base = rows.select(F.lit("0").alias("bucket"), F.col(key).alias("key"),
+                       F.col(payload).alias("payload"), q.alias("is_q"), d.alias("is_d"))
+    n = scalar_row(base.agg(F.count_if("is_q").alias("nq"), F.count_if("is_d").alias("nd")))
+    bq = max(1, math.ceil((n.get("nq") or 0) / block_rows))
+    bd = max(1, math.ceil((n.get("nd") or 0) / block_rows))
+    sized = base.select("*", F.lit(bq).alias("bq"), F.lit(bd).alias("bd"), F.lit(0).alias("grp"))
+    return _pairs_of_blocks(sized, select)
+
+
+def _pairs_of_blocks(sized: DataFrame, select) -> DataFrame:
+    """Replicate rows to their block pairs and score each pair in pandas."""
     h = F.xxhash64("key")
     as_query = sized.where("is_q").select(
         "grp", "bucket", F.pmod(h, F.col("bq")).cast("int").alias("qb"),
