@@ -180,12 +180,15 @@ def group_sizes(df: DataFrame, key: str, name: str = "size") -> DataFrame:
 
 
 def group_size_summary(sizes: DataFrame, size: str = "size") -> DataFrame:
-    """Median, mean, max and single-member share of group sizes, in one row."""
+    """Median, mean, max and single-member share of group sizes, in one row.
+
+    The median is the bracketed exact quantile, fetched first."""
     s = F.col(size)
     n = F.count(F.lit(1))
+    median = exact_quantile_value(sizes, size, 0.5)
     return sizes.agg(
         n.alias("n_repositories"),
-        F.median(s).cast("double").alias("median"),
+        F.lit(median).cast("double").alias("median"),
         F.avg(s).alias("mean"),
         F.max(s).cast("bigint").alias("max"),
         F.count_if(s == 1).alias("n_single"),

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from stackmine.functions import sqltext as sq
 from stackmine.functions.lists import trimmed_items
 from stackmine.functions.paths import extension, is_vendored, last_segment, parent_dir
-from stackmine.operators.common import broadcast_if_small, scalar_row
-from stackmine.operators.files import assign_files, latest_file_facts, latest_files, program_files
+from stackmine.operators.files import assign_files, latest_file_facts, latest_files
 from stackmine.sources.sinks import output_dir, write_table
 from stackmine.sources.tables import read_table
 
@@ -72,21 +71,35 @@ def program_file_assignment(source_files: DataFrame, programs: DataFrame) -> Dat
         "repository", "path", "program", "n_bytes")
 
 
-def tag_test_files(source_files: DataFrame, keyword_rules: DataFrame) -> DataFrame:
+def tag_test_files(source_files: DataFrame, keyword_rules: DataFrame,
+                   max_rules: int = 10_000) -> DataFrame:
     """Test keywords of each latest test source, and the techniques they indicate.
 
-    The rules are a fixed small table, broadcast after a size check; the join
-    is on the file language and the keyword test is a literal substring match.
+    The rules are a fixed small table (checked against ``max_rules``) that is
+    inlined as a literal array, so the substring tests run at the scan and only
+    the matched (keyword, technique) pairs, never file contents, are shuffled
+    to pick each path's latest version.
     """
-    latest = latest_files(source_files)
-    files = latest.select("repository", "path", "content",
-                          _mapping(TEST_EXTENSIONS, extension("path")).alias("language")
-                          ).where(F.col("language").isNotNull() & ~is_vendored("path"))
-    rules = broadcast_if_small(keyword_rules.select("keyword", "technique", "language").distinct())
-    hits = files.join(rules, "language").where(F.col("content").contains(F.col("keyword")))
-    return hits.groupBy("repository", "path", "language").agg(
-        F.array_sort(F.collect_set("keyword")).alias("keywords"),
-        F.array_sort(F.collect_set("technique")).alias("techniques"))
+    rules = keyword_rules.select("keyword", "technique", "language").distinct() \
+        .limit(max_rules + 1).collect()
+    if len(rules) > max_rules:
+        raise ValueError(f"more than {max_rules} keyword rules")
+    lit_rules = F.array(*[F.struct(F.lit(r.keyword).alias("keyword"),
+                                   F.lit(r.technique).alias("technique"),
+                                   F.lit(r.language).alias("language")) for r in rules]) \
+        if rules else F.array().cast("array<struct<keyword:string,technique:string,"
+                                     "language:string>>")
+    language = _mapping(TEST_EXTENSIONS, extension("path"))
+    files = source_files.where(language.isNotNull() & ~is_vendored("path"))
+    hits = F.filter(lit_rules, lambda r: (r["language"] == language)
+                    & F.col("content").contains(r["keyword"]))
+    facts = latest_file_facts(files, {"hits": hits})
+    return facts.where(F.size("hits") > 0).select(
+        "repository", "path", language.alias("language"),
+        F.array_sort(F.array_distinct(F.transform("hits", lambda h: h["keyword"])))
+        .alias("keywords"),
+        F.array_sort(F.array_distinct(F.transform("hits", lambda h: h["technique"])))
+        .alias("techniques"))
 
 
 def rollup_testing(programs: DataFrame, testing_files: DataFrame) -> DataFrame:
@@ -176,12 +189,19 @@ def file_type_profile(source_files: DataFrame) -> DataFrame:
 
 
 def insecure_setting_scan(source_files: DataFrame, programs: DataFrame) -> DataFrame:
-    """Per program and insecure-setting marker: belonging files that contain it."""
-    files = program_files(source_files, programs)
+    """Per program and insecure-setting marker: belonging files that contain it.
+
+    Markers are found at the scan; only the matched marker lists travel
+    through the latest-version aggregate and the assignment join.
+    """
     markers = F.array(*[F.lit(m) for m in INSECURE_MARKERS])
-    found = files.select("program", F.explode(
-        F.filter(markers, lambda m: F.col("content").contains(m))).alias("marker"))
-    return found.groupBy("program", "marker").agg(F.count(F.lit(1)).alias("n_files"))
+    facts = latest_file_facts(source_files, {
+        "markers": F.filter(markers, lambda m: F.col("content").contains(m))})
+    found = facts.where(F.size("markers") > 0)
+    owners = assign_files(found, programs)
+    return (found.join(owners, ["repository", "path"])
+            .select("program", F.explode("markers").alias("marker"))
+            .groupBy("program", "marker").agg(F.count(F.lit(1)).alias("n_files")))
 
 
 def _t(spark, folder, name):

@@ -14,8 +14,8 @@ from stackmine.functions.lists import nonempty_list_flag
 from stackmine.functions.missing import null_if_missing
 from stackmine.functions.numeric import percent
 from stackmine.functions.times import parse_utc_time, quarter_label, quarter_start
-from stackmine.operators.aggregates import (clipped_histogram, group_flag_rate, group_size_summary,
-                                            group_sizes, share_of_total)
+from stackmine.operators.aggregates import (clipped_histogram, exact_quantile_value, group_flag_rate,
+                                            group_size_summary, group_sizes, share_of_total)
 from stackmine.operators.matrix import filled_matrix, matrix_density, pair_counts, with_row_totals
 from stackmine.sources.tables import read_table
 
@@ -68,11 +68,14 @@ def fork_histogram(spark: SparkSession, repositories: DataFrame, bins: int = 50,
 
 
 def fork_summary(repositories: DataFrame) -> DataFrame:
-    """Median, mean and zero-fork count of unclipped forks, in one aggregate."""
+    """Median, mean and zero-fork count of unclipped forks.
+
+    The median is the bracketed exact quantile; the rest is one aggregate."""
     forks = F.col("forks")
     n_zero = F.count_if(forks == 0)
     n_rows = F.count(F.lit(1))
-    return repositories.agg(F.median(forks).cast("double").alias("median"),
+    median = exact_quantile_value(repositories, "forks", 0.5)
+    return repositories.agg(F.lit(median).cast("double").alias("median"),
                             F.avg(forks).alias("mean"),
                             n_zero.alias("n_zero"),
                             percent(n_zero, n_rows).alias("pct_zero"),
