@@ -5,8 +5,8 @@ from stackmine.functions.lists import decode_list, nonempty_list_flag, trimmed_i
 from stackmine.functions.times import (ntz_as_utc, parse_utc_time, quarter_label, quarter_start,
                                        utc_wall_clock)
 from stackmine.functions.numeric import clip_upper, percent, percent_round
-from stackmine.functions.paths import (ancestor_dirs, extension, is_vendored, last_segment,
-                                       parent_dir)
+from stackmine.functions.paths import (ancestor_dirs, extension, folder_and_ancestors,
+                                       is_vendored, last_segment, parent_dir)
 from stackmine.functions.text import ascii_tokens, word_tokens
 
 __all__ = [
@@ -14,6 +14,6 @@ __all__ = [
     "decode_list", "nonempty_list_flag", "trimmed_items",
     "ntz_as_utc", "parse_utc_time", "quarter_label", "quarter_start", "utc_wall_clock",
     "clip_upper", "percent", "percent_round",
-    "ancestor_dirs", "extension", "is_vendored", "last_segment", "parent_dir",
+    "ancestor_dirs", "extension", "folder_and_ancestors", "is_vendored", "last_segment", "parent_dir",
     "ascii_tokens", "word_tokens",
 ]

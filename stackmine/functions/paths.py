@@ -47,3 +47,12 @@ def ancestor_dirs(path: Column | str) -> Column:
     return F.transform(
         F.sequence(F.lit(0), F.size(parts) - 1),
         lambda i: F.array_join(F.slice(parts, 1, i), "/"))
+
+
+def folder_and_ancestors(folder: Column | str) -> Column:
+    """A folder and every folder above it: ``""`` for the root, then ``a``, ``a/b``
+    ... up to the folder itself (just ``[""]`` for the root)."""
+    folder = _col(folder)
+    parts = F.split(folder, "/")
+    return F.when(folder == "", F.array(F.lit(""))).otherwise(F.transform(
+        F.sequence(F.lit(0), F.size(parts)), lambda i: F.array_join(F.slice(parts, 1, i), "/")))

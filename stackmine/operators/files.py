@@ -5,11 +5,11 @@ leading ``ID/``) is the longest folder prefix of the file's path; a program at
 the repository root covers every path, and vendored or version-control folders
 belong to no program.
 
-Assignment is an equi-join, not a range or prefix join: each file expands to
-its ancestor folders (bounded by the path depth) and joins the programs on
-``(repository, folder)``.  Only keys travel through that join; content joins
-back once, on ``(repository, path)``, where the latest-version aggregate has
-already placed it.
+Assignment is an equi-join, not a range or prefix join: each distinct folder
+expands to its ancestor folders (bounded by the path depth) and joins the
+programs on ``(repository, folder)``; files then take their folder's owner.
+Only keys travel through these joins; content joins back once, on
+``(repository, path)``, where the latest-version aggregate has already placed it.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stackmine.functions.paths import ancestor_dirs, is_vendored
+from stackmine.functions.paths import folder_and_ancestors, is_vendored, parent_dir
 from stackmine.operators.common import latest_by_key
 
 
@@ -61,19 +61,27 @@ def assign_files(file_keys: DataFrame, programs: DataFrame, extra: list | None =
     """``(repository, path, program, *extra)`` for every non-vendored file that
     belongs to a program; ties between programs of one folder go to the smallest ID.
 
-    ``extra`` are program columns (such as solution and language) carried along,
-    so later steps need no second join on the program."""
+    The owner is resolved per distinct folder, not per file: folders (far fewer
+    than files, and deduplicated map-side) expand to their ancestors and
+    equi-join the program folders; files then join their folder's owner, a
+    many-to-one join on ``(repository, folder)``.  ``extra`` are program columns
+    (such as solution and language) carried along, so later steps need no second
+    join on the program."""
     extra = extra or []
-    keys = file_keys.select("repository", "path").where(~is_vendored("path"))
-    cands = keys.select("repository", "path", F.explode(ancestor_dirs("path")).alias("folder"))
-    dirs = program_directories(programs, extra)
-    names = dirs.columns[3:]
-    matched = cands.join(dirs, ["repository", "folder"])
-    best = matched.groupBy("repository", "path").agg(
+    keys = file_keys.select("repository", "path", parent_dir("path").alias("dir")).where(
+        ~is_vendored("path"))
+    dirs = keys.select("repository", "dir").distinct()
+    cands = dirs.select("repository", "dir", F.explode(folder_and_ancestors("dir")).alias("folder"))
+    programs_by_folder = program_directories(programs, extra)
+    names = programs_by_folder.columns[3:]
+    matched = cands.join(programs_by_folder, ["repository", "folder"])
+    best = matched.groupBy("repository", "dir").agg(
         F.min(F.struct((-F.length("folder")).alias("depth"), F.col("program"),
                        *[F.col(c) for c in names])).alias("b"))
-    return best.select("repository", "path", F.col("b.program").alias("program"),
-                       *[F.col(f"b.{c}").alias(c) for c in names])
+    owners = best.select("repository", "dir", F.col("b.program").alias("program"),
+                         *[F.col(f"b.{c}").alias(c) for c in names])
+    return keys.join(owners, ["repository", "dir"]).select(
+        "repository", "path", "program", *names)
 
 
 def program_files(source_files: DataFrame, programs: DataFrame, extra: list | None = None

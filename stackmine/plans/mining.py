@@ -78,7 +78,7 @@ def resource_type_frequency(baskets: DataFrame) -> DataFrame:
     sizes = b.groupBy("solution").agg(F.count(F.lit(1)).alias("_n"))
     counts = _items(b, "solution").groupBy("solution", "resource_type").agg(
         F.count(F.lit(1)).alias("n_programs"))
-    return counts.join(F.broadcast(sizes), "solution").select(
+    return counts.join(sizes, "solution").select(
         "solution", "resource_type", "n_programs",
         (F.col("n_programs") / F.col("_n")).alias("support"))
 

@@ -100,3 +100,9 @@ def test_bracketed_quantile_is_exact(spark, seed):
     for q in (0.0, 0.5, 0.9, 0.99, 1.0):
         assert exact_quantile_value(df, "x", q, accuracy=100) == pytest.approx(
             float(np.quantile(x, q)), rel=1e-12)
+
+
+def test_folder_and_ancestors(spark):
+    from stackmine.functions.paths import folder_and_ancestors
+    assert one(spark, folder_and_ancestors, "a/b") == ["", "a", "a/b"]
+    assert one(spark, folder_and_ancestors, "") == [""]
