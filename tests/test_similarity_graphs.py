@@ -114,3 +114,20 @@ def test_chain_converges(spark):
         "program string, src string, dst string, src_type string, dst_type string, kind string")
     got = graphs.graph_components(spark, edges).collect()
     assert len(got) == 61 and {r.component for r in got} == {"n000"}
+
+
+def test_file_shingles_match_concatenated_text(spark):
+    import re
+
+    d = data_dir("sf0.01")
+    files = text._files(spark, d)
+    got = {}
+    for r in text.file_shingles(files).collect():
+        got.setdefault(r.program, set()).update(r.shingles)
+    rows = files.select("program", "path", "content").collect()
+    by_prog = {}
+    for r in sorted(rows, key=lambda r: (r.program, r.path)):
+        by_prog.setdefault(r.program, []).extend(re.findall(r"[^\W]+", r.content))
+    want_sizes = {p: len({" ".join(t[i:i + 5]) for i in range(len(t) - 4)})
+                  for p, t in by_prog.items() if len(t) >= 5}
+    assert {p: len(s) for p, s in got.items()} == want_sizes
