@@ -48,3 +48,15 @@ def matrix_density(counts: DataFrame, row: str, col: str, name: str = "n") -> Da
     return counts.agg(nz.cast("bigint").alias("nonzero_cells"),
                       cells.cast("bigint").alias("total_cells"),
                       percent(nz, cells).alias("pct_nonzero"))
+
+
+def to_wide(counts: DataFrame, row: str, col: str, name: str = "n",
+            max_labels: int = MAX_LABELS) -> DataFrame:
+    """The filled matrix in wide form: one column per observed column label, in
+    sorted order, 0 where empty.  Meant as the last, display-side step; keep
+    the long form for further work."""
+    labels = sorted(r[0] for r in counts.select(col).distinct().limit(max_labels + 1).collect())
+    if len(labels) > max_labels:
+        raise ValueError(f"{col} has more than {max_labels} labels; keep the long form")
+    wide = counts.groupBy(row).pivot(col, labels).agg(F.sum(name))
+    return wide.fillna(0, subset=[str(v) for v in labels])

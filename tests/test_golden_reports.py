@@ -141,3 +141,12 @@ def test_inferred_csv_types(spark, tables):
     types = dict(df.dtypes)
     assert types["ID"] == "bigint" and types["forks"] == "bigint" and types["fork"] == "boolean"
     assert types["url"] == "string"
+
+
+def test_wide_matrix(spark, tables):
+    from stackmine.operators.matrix import pair_counts, to_wide
+    p = tables["programs"].where("solution IS NOT NULL AND language IS NOT NULL")
+    wide = to_wide(pair_counts(p, "language", "solution"), "language", "solution")
+    assert wide.columns == ["language", "AWS CDK", "Pulumi"]
+    got = {r.language: tuple(r)[1:] for r in wide.collect()}
+    assert got == {"typescript": (2, 1), "python": (2, 0), "go": (0, 1)}
