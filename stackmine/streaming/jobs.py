@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, LongType, StringType, StructField, StructType,
+from pyspark.sql.types import (LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
 from stackmine.functions.times import ntz_as_utc, parse_utc_time, quarter_start

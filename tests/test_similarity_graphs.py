@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import array_to_vector
 
 from stackmine.plans import embeddings, graphs, text
 from stackmine.sources.tables import read_table
