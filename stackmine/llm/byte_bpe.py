@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -122,10 +123,11 @@ class BytePairs:
 def encode_ids(spark: SparkSession, ranks: dict[bytes, int], text: Column) -> Column:
     """The token ids of a text column as ``array<int>``."""
     shared = spark.sparkContext.broadcast(ranks)  # one vocabulary file, whatever the corpus size
+    key = uuid.uuid4().hex
 
     @arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cache = kept_in_worker(("ranks", len(shared.value), shared.id), lambda: WordCache(BytePairs(shared.value).encode_parts))
+        cache = kept_in_worker(key, lambda: WordCache(BytePairs(shared.value).encode_parts))
         for texts in batches:
             yield int_lists([ids for part in text_slices(texts) for ids in cache.encode(part)])
 

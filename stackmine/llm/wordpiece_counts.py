@@ -12,6 +12,7 @@ without words have 0 tokens.
 
 from __future__ import annotations
 
+import uuid
 from collections import deque
 from collections.abc import Iterator
 
@@ -108,10 +109,11 @@ class WordCounts:
 def token_count(spark: SparkSession, vocabulary: list[bytes], text: Column) -> Column:
     """The number of longest-match tokens in a text column."""
     shared = spark.sparkContext.broadcast(vocabulary)  # one vocabulary file, whatever the corpus size
+    key = uuid.uuid4().hex
 
     @arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counts = kept_in_worker(("longest match", shared.id), lambda: WordCounts(shared.value))
+        counts = kept_in_worker(key, lambda: WordCounts(shared.value))
         for texts in batches:
             yield pa.array([n for part in text_slices(texts) for n in counts.of_texts(part)], pa.int64())
 
