@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ITEM = r"""(?:'[^']*'|"[^"]*")"""
-# A bracketed, comma-separated list of single- or double-quoted items.
-LIST_PATTERN = rf"^\[\s*(?:{_ITEM}\s*(?:,\s*{_ITEM}\s*)*)?\]$"
+_ITEM = r"""(?:'[^']*+'|"[^"]*+")"""
+# A bracketed, comma-separated list of single- or double-quoted items.  Possessive
+# quantifiers keep the match from recursing once per item, so long lists decode too.
+LIST_PATTERN = rf"\A\[\s*+(?:{_ITEM}\s*+(?:,\s*+{_ITEM}\s*+)*+)?+\]\z"
 
 
 def _col(c: Column | str) -> Column:

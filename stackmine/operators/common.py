@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Fixed lookup tables are broadcast only when they hold at most this many rows.
-BROADCAST_MAX_ROWS = 200_000
-
 
 def scalar_row(df: DataFrame) -> dict:
     """The single row of a global aggregate, as a dict (bounded: one row)."""
@@ -15,11 +12,6 @@ def scalar_row(df: DataFrame) -> dict:
     return row.asDict() if row is not None else {}
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint for a side proven small by a count; otherwise left to the planner."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def latest_by_key(df: DataFrame, keys: list[str], order: list, payload: list[str] | None = None
                   ) -> DataFrame:
     """One row per key: the row that is greatest by ``order`` columns, then by the
@@ -39,12 +31,3 @@ def latest_by_key(df: DataFrame, keys: list[str], order: list, payload: list[str
     packed = F.struct(*order_fields, *[F.col(c).alias(c) for c in payload])
     best = df.groupBy(*keys).agg(F.max(packed).alias("_best"))
     return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in payload])
-
-
-def latest_files(source_files: DataFrame, with_content: bool = True) -> DataFrame:
-    """The latest version of every (repository, path): greatest ``crawled_at``,
-    ties by greatest content."""
-    cols = ["crawled_at", "content"]
-    return latest_by_key(source_files.select("repository", "path", *cols),
-                         ["repository", "path"], ["crawled_at", "content"], payload=cols
-                         ).select("repository", "path", *(cols if with_content else ["crawled_at"]))

@@ -8,9 +8,6 @@ from pyspark.sql import Window
 
 from stackmine.functions.numeric import percent
 
-# Upper bound on the number of column labels a filled matrix may have.
-MAX_LABELS = 10_000
-
 
 def pair_counts(df: DataFrame, row: str, col: str, name: str = "n") -> DataFrame:
     """Rows per observed (row, col) pair; rows with a null key are dropped."""
@@ -18,19 +15,16 @@ def pair_counts(df: DataFrame, row: str, col: str, name: str = "n") -> DataFrame
             .groupBy(row, col).agg(F.count(F.lit(1)).alias(name)))
 
 
-def filled_matrix(counts: DataFrame, row: str, col: str, name: str = "n",
-                  max_labels: int = MAX_LABELS) -> DataFrame:
+def filled_matrix(counts: DataFrame, row: str, col: str, name: str = "n") -> DataFrame:
     """Every observed row label times every observed column label, 0 where empty.
 
-    The column labels are a bounded list (checked against ``max_labels``), as
-    for a pivot; each row label is expanded against them with ``explode``.
+    The column labels are gathered into one row, which an equi-join on a flag that
+    always holds gives to every row label; ``explode`` then makes the cells.
     """
-    labels = [r[0] for r in counts.select(col).distinct().limit(max_labels + 1).collect()]
-    if len(labels) > max_labels:
-        raise ValueError(f"{col} has more than {max_labels} labels; keep the long form")
-    labels.sort()
-    rows = counts.select(row).distinct()
-    grid = rows.select(row, F.explode(F.array(*[F.lit(v) for v in labels])).alias(col))
+    labels = counts.agg(F.sort_array(F.collect_set(col)).alias("_labels"),
+                        (F.count(F.lit(1)) >= 0).alias("_all"))
+    rows = counts.select(row).distinct().withColumn("_all", F.crc32(F.col(row).cast("string")) >= 0)
+    grid = rows.join(labels, "_all").select(row, F.explode("_labels").alias(col))
     return (grid.join(counts, [row, col], "left")
             .select(row, col, F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name)))
 
@@ -50,13 +44,9 @@ def matrix_density(counts: DataFrame, row: str, col: str, name: str = "n") -> Da
                       percent(nz, cells).alias("pct_nonzero"))
 
 
-def to_wide(counts: DataFrame, row: str, col: str, name: str = "n",
-            max_labels: int = MAX_LABELS) -> DataFrame:
+def to_wide(counts: DataFrame, row: str, col: str, name: str = "n") -> DataFrame:
     """The filled matrix in wide form: one column per observed column label, in
     sorted order, 0 where empty.  Meant as the last, display-side step; keep
     the long form for further work."""
-    labels = sorted(r[0] for r in counts.select(col).distinct().limit(max_labels + 1).collect())
-    if len(labels) > max_labels:
-        raise ValueError(f"{col} has more than {max_labels} labels; keep the long form")
-    wide = counts.groupBy(row).pivot(col, labels).agg(F.sum(name))
-    return wide.fillna(0, subset=[str(v) for v in labels])
+    wide = counts.groupBy(row).pivot(col).agg(F.sum(name))
+    return wide.fillna(0, subset=[c for c in wide.columns if c != row])

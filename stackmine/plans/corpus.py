@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stackmine.functions import sqltext as sq
-from stackmine.functions.lists import trimmed_items
+from stackmine.functions.lists import nonempty_list_flag, trimmed_items
+from stackmine.functions.missing import null_if_missing
 from stackmine.functions.paths import extension, is_vendored, last_segment, parent_dir
 from stackmine.operators.files import assign_files, latest_file_facts, latest_files
 from stackmine.sources.sinks import output_dir, write_table
@@ -71,28 +72,20 @@ def program_file_assignment(source_files: DataFrame, programs: DataFrame) -> Dat
         "repository", "path", "program", "n_bytes")
 
 
-def tag_test_files(source_files: DataFrame, keyword_rules: DataFrame,
-                   max_rules: int = 10_000) -> DataFrame:
+def tag_test_files(source_files: DataFrame, keyword_rules: DataFrame) -> DataFrame:
     """Test keywords of each latest test source, and the techniques they indicate.
 
-    The rules are a fixed small table (checked against ``max_rules``) that is
-    inlined as a literal array, so the substring tests run at the scan and only
-    the matched (keyword, technique) pairs, never file contents, are shuffled
-    to pick each path's latest version.
+    The rules are gathered into one array per language and joined on the language,
+    so the substring tests run at the scan and only the matched (keyword,
+    technique) pairs, never file contents, are shuffled to pick each path's latest
+    version.
     """
-    rules = keyword_rules.select("keyword", "technique", "language").distinct() \
-        .limit(max_rules + 1).collect()
-    if len(rules) > max_rules:
-        raise ValueError(f"more than {max_rules} keyword rules")
-    lit_rules = F.array(*[F.struct(F.lit(r.keyword).alias("keyword"),
-                                   F.lit(r.technique).alias("technique"),
-                                   F.lit(r.language).alias("language")) for r in rules]) \
-        if rules else F.array().cast("array<struct<keyword:string,technique:string,"
-                                     "language:string>>")
+    rules = keyword_rules.groupBy(F.col("language").alias("_language")).agg(
+        F.collect_set(F.struct("keyword", "technique")).alias("_rules"))
     language = _mapping(TEST_EXTENSIONS, extension("path"))
-    files = source_files.where(language.isNotNull() & ~is_vendored("path"))
-    hits = F.filter(lit_rules, lambda r: (r["language"] == language)
-                    & F.col("content").contains(r["keyword"]))
+    files = source_files.where(~is_vendored("path")).withColumn("_language", language).join(
+        rules, "_language")
+    hits = F.filter("_rules", lambda r: F.col("content").contains(r["keyword"]))
     facts = latest_file_facts(files, {"hits": hits})
     return facts.where(F.size("hits") > 0).select(
         "repository", "path", language.alias("language"),
@@ -204,6 +197,39 @@ def insecure_setting_scan(source_files: DataFrame, programs: DataFrame) -> DataF
             .groupBy("program", "marker").agg(F.count(F.lit(1)).alias("n_files")))
 
 
+def insecure_settings_by_solution(source_files: DataFrame, programs: DataFrame) -> DataFrame:
+    """Share of programs with each insecure setting, per solution and tested flag.
+
+    Every combination of solution and tested flag has a row for every marker, with 0
+    programs where the marker never occurs.
+    """
+    owners = program_file_assignment(source_files, programs).select("program").distinct()
+    traits = programs.select(F.col("ID").alias("program"), null_if_missing("solution").alias("solution"),
+                             nonempty_list_flag("testing").alias("tested")).distinct().join(owners, "program")
+    sizes = traits.groupBy("solution", "tested").agg(F.count(F.lit(1)).alias("n_programs")).withColumn(
+        "marker", F.explode(F.array(*[F.lit(m) for m in INSECURE_MARKERS])))
+    found = (insecure_setting_scan(source_files, programs).select("program", "marker").join(traits, "program")
+             .groupBy("solution", "tested", "marker").agg(F.count(F.lit(1)).alias("n"))
+             .select(F.col("solution").alias("s"), F.col("tested").alias("t"), F.col("marker").alias("m"), "n"))
+    same = F.col("solution").eqNullSafe(F.col("s")) & (F.col("tested") == F.col("t")) & (F.col("marker") == F.col("m"))
+    n = F.coalesce("n", F.lit(0))
+    return sizes.join(found, same, "left").select(
+        "solution", "tested", "marker", n.cast("bigint").alias("n_insecure"), "n_programs",
+        (n / F.col("n_programs") * 100).alias("pct_insecure"))
+
+
+def test_keyword_precision(source_files: DataFrame, keyword_rules: DataFrame, programs: DataFrame) -> DataFrame:
+    """Per technique: files tagged with it, and those whose program declares it."""
+    tagged = tag_test_files(source_files, keyword_rules)
+    owners = assign_files(tagged.select("repository", "path"), programs)
+    declared = (programs.select(F.col("ID").alias("program"), F.explode(trimmed_items("testing")).alias("technique"))
+                .distinct().withColumn("declared", F.lit(1)))
+    return (tagged.join(owners, ["repository", "path"]).select("program", F.explode("techniques").alias("technique"))
+            .join(declared, ["program", "technique"], "left").groupBy("technique")
+            .agg(F.count(F.lit(1)).alias("n_files"), F.count("declared").alias("n_agree"))
+            .withColumn("share", F.col("n_agree") / F.col("n_files")))
+
+
 def _t(spark, folder, name):
     return read_table(spark, folder, name)
 
@@ -240,6 +266,15 @@ def insecure_setting_scan_job(spark: SparkSession, folder: str) -> DataFrame:
     return insecure_setting_scan(_t(spark, folder, "source_files"), _t(spark, folder, "programs"))
 
 
+def insecure_settings_by_solution_job(spark: SparkSession, folder: str) -> DataFrame:
+    return insecure_settings_by_solution(_t(spark, folder, "source_files"), _t(spark, folder, "programs"))
+
+
+def test_keyword_precision_job(spark: SparkSession, folder: str) -> DataFrame:
+    return test_keyword_precision(_t(spark, folder, "source_files"), _t(spark, folder, "keyword_rules"),
+                                  _t(spark, folder, "programs"))
+
+
 # ---------------------------------------------------------------- reference SQL
 # Plain SQL over the raw tables stating what each job returns; the tests run it
 # in DuckDB and compare it with the Spark job.  Files are assigned to programs
@@ -332,3 +367,23 @@ SELECT repository, path, content FROM latest_files
 WHERE repository IN (SELECT ID FROM repositories WHERE redistributable)
   AND repository IN (SELECT repository FROM programs)
   AND NOT {sq.vendored('path')}"""
+
+INSECURE_SETTINGS_BY_SOLUTION_SQL = f"""
+WITH {sq.PROGRAM_FILES},
+m AS (SELECT unnest(['publicReadAccess: true', '0.0.0.0/0', 'actions: [''*'']',
+                     'encrypted: false']) AS marker),
+p AS (SELECT DISTINCT program, solution, tested FROM program_files),
+h AS (SELECT DISTINCT f.program, m.marker FROM program_files f JOIN m ON contains(f.content, m.marker))
+SELECT p.solution, p.tested, m.marker, CAST(count(h.program) AS BIGINT) AS n_insecure,
+       CAST(count(*) AS BIGINT) AS n_programs, count(h.program) / count(*) * 100 AS pct_insecure
+FROM p CROSS JOIN m LEFT JOIN h ON h.program = p.program AND h.marker = m.marker GROUP BY ALL"""
+
+TEST_KEYWORD_PRECISION_SQL = f"""
+WITH tagged AS ({TAG_TEST_FILES_SQL}),
+owned AS ({PROGRAM_FILE_ASSIGNMENT_SQL}),
+f AS (SELECT o.program, unnest(t.techniques) AS technique FROM tagged t JOIN owned o USING (repository, path)),
+d AS (SELECT DISTINCT ID AS program, unnest(list_transform({sq.decode_list('testing')}, lambda x: trim(x))) AS technique
+      FROM programs)
+SELECT f.technique, CAST(count(*) AS BIGINT) AS n_files, CAST(count(d.program) AS BIGINT) AS n_agree,
+       count(d.program) / count(*) AS share
+FROM f LEFT JOIN d ON d.program = f.program AND d.technique = f.technique GROUP BY ALL"""

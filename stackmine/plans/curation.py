@@ -248,10 +248,11 @@ def description_coverage(programs: DataFrame, repositories: DataFrame) -> DataFr
 def license_counts(repositories: DataFrame) -> DataFrame:
     """Repositories per licence, and one row (licence null) for those without any."""
     latest = latest_repositories(repositories, by_parsed_time=False, with_forks=False)
-    lic = latest.select("ID", decode_list("licenses").alias("lics"))
+    lic = latest.select("ID", decode_list("licenses").alias("lics"),
+                        null_if_missing("licenses").isNull().alias("absent"))
     per_licence = lic.select("ID", F.explode(F.array_distinct("lics")).alias("licence")) \
         .groupBy("licence").agg(F.count(F.lit(1)).alias("n_repositories"))
-    none = lic.where(F.col("lics").isNull() | (F.size("lics") == 0)).agg(
+    none = lic.where(F.col("absent") | (F.size("lics") == 0)).agg(
         F.count(F.lit(1)).alias("n_repositories")).select(
         F.lit(None).cast("string").alias("licence"), "n_repositories")
     total = scalar_row(lic.agg(F.count(F.lit(1)).alias("t"))).get("t", 0)
@@ -454,11 +455,11 @@ FROM repositories"""
 
 LICENSE_COUNTS_SQL = f"""
 WITH {_REPOS_BY_TEXT},
-l AS (SELECT ID, {sq.decode_list('licenses')} AS lics FROM repos),
+l AS (SELECT ID, {sq.decode_list('licenses')} AS lics, {sq.missing('licenses')} AS absent FROM repos),
 per AS (SELECT licence, count(*) AS n FROM (SELECT DISTINCT ID, unnest(lics) AS licence FROM l)
         GROUP BY licence
         UNION ALL
-        SELECT NULL, count(*) FROM l WHERE lics IS NULL OR len(lics) = 0)
+        SELECT NULL, count(*) FROM l WHERE absent OR len(lics) = 0)
 SELECT licence, CAST(n AS BIGINT) AS n_repositories, n * 100.0 / (SELECT count(*) FROM l) AS pct
 FROM per WHERE n > 0"""
 

@@ -8,6 +8,8 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stackmine.functions import sqltext as sq
+from stackmine.functions.missing import null_if_missing
 from stackmine.session import ensure_checkpoint_dir
 from stackmine.sources.tables import read_table
 
@@ -51,8 +53,8 @@ def node_types(edges: DataFrame) -> DataFrame:
     return _endpoints(edges, True).groupBy("program", "node").agg(F.min("type").alias("type"))
 
 
-def two_hop_motifs(edges: DataFrame) -> DataFrame:
-    """Typed paths ``x -> y -> z`` (pairwise different nodes) counted per type triple.
+def program_motifs(edges: DataFrame) -> DataFrame:
+    """Typed paths ``x -> y -> z`` (pairwise different nodes) per program and type triple.
 
     Paths are counted, not listed: for every middle node the in-neighbours and
     out-neighbours are first counted per type, and the product of those counts
@@ -78,20 +80,46 @@ def two_hop_motifs(edges: DataFrame) -> DataFrame:
            .join(ty, ["program", "y"])
            .where(F.col("tx").isNotNull() & F.col("ty").isNotNull())
            .select("program", "tx", "ty", F.col("tx").alias("tz"), F.lit(-1).cast("bigint").alias("n")))
-    per_prog = through.unionByName(cyc).groupBy("program", "tx", "ty", "tz").agg(
-        F.sum("n").alias("n")).where(F.col("n") > 0)
-    return per_prog.groupBy(F.col("tx").alias("type_x"), F.col("ty").alias("type_y"),
-                            F.col("tz").alias("type_z")).agg(
+    return through.unionByName(cyc).groupBy(
+        "program", F.col("tx").alias("type_x"), F.col("ty").alias("type_y"),
+        F.col("tz").alias("type_z")).agg(F.sum("n").alias("n")).where(F.col("n") > 0)
+
+
+def two_hop_motifs(edges: DataFrame) -> DataFrame:
+    """Typed two-step paths over all programs: how many, and in how many programs."""
+    return program_motifs(edges).groupBy("type_x", "type_y", "type_z").agg(
         F.sum("n").cast("bigint").alias("n_paths"), F.count(F.lit(1)).alias("n_programs"))
 
 
-def graph_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def cross_solution_motifs(edges: DataFrame, programs: DataFrame) -> DataFrame:
+    """Two-step patterns found in programs of at least two solutions.
+
+    ``min_support`` is the smallest share, over those solutions, of a solution's programs
+    (among those with a dependency edge) that hold the pattern, so a large solution does
+    not outweigh a small one.
+    """
+    solution = null_if_missing("solution")
+    owners = (programs.select(F.col("ID").alias("program"), solution.alias("solution"))
+              .where(F.col("solution").isNotNull()).distinct()
+              .join(distinct_edges(edges).select("program").distinct(), "program"))
+    sizes = owners.groupBy("solution").agg(F.count(F.lit(1)).alias("size"))
+    found = (program_motifs(edges).join(owners, "program")
+             .groupBy("type_x", "type_y", "type_z", "solution").agg(F.count(F.lit(1)).alias("n")))
+    return (found.join(sizes, "solution").groupBy("type_x", "type_y", "type_z")
+            .agg(F.array_sort(F.collect_set("solution")).alias("solutions"),
+                 F.sum("n").cast("bigint").alias("n_programs"),
+                 F.min(F.col("n") / F.col("size")).alias("min_support"))
+            .where(F.size("solutions") >= 2))
+
+
+def graph_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Connected components per program by iterative minimum-label propagation.
 
     Each round gives every node the smallest label among itself and its
     neighbours, then jumps each label to its own label's label (pointer
     jumping), which shortens long chains quickly.  Each round is checkpointed to
-    the shared folder to cut the lineage; the loop ends when no label changes.
+    the shared folder to cut the lineage; the loop ends when no label changes,
+    which must happen because labels only fall.
     """
     ensure_checkpoint_dir(spark)
     both_ways = F.explode(F.array(F.struct(F.col("src").alias("a"), F.col("dst").alias("b")),
@@ -99,7 +127,8 @@ def graph_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 20
     und = (edges.select("program", both_ways.alias("e")).select("program", "e.a", "e.b")
            .where(F.col("a") != F.col("b")).distinct().checkpoint())
     labels = (_endpoints(edges).distinct().withColumn("label", F.col("node")).checkpoint())
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         nb = und.join(labels.select("program", F.col("node").alias("b"), F.col("label").alias("l")),
                       ["program", "b"]).groupBy("program", F.col("a").alias("node")).agg(
             F.min("l").alias("nl"))
@@ -113,8 +142,6 @@ def graph_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 20
         jump = jump.checkpoint()
         changed = jump.where(F.col("new") != F.col("label")).limit(1).count()
         labels = jump.select("program", "node", F.col("new").alias("label"))
-        if changed == 0:
-            break
     sizes = labels.groupBy("program", "label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, ["program", "label"]).select(
         "program", "node", F.col("label").alias("component"), "component_size")
@@ -141,6 +168,10 @@ def graph_features_job(spark: SparkSession, folder: str) -> DataFrame:
     return graph_features(_edges(spark, folder))
 
 
+def cross_solution_motifs_job(spark: SparkSession, folder: str) -> DataFrame:
+    return cross_solution_motifs(_edges(spark, folder), read_table(spark, folder, "programs"))
+
+
 def two_hop_motifs_job(spark: SparkSession, folder: str) -> DataFrame:
     return two_hop_motifs(_edges(spark, folder))
 
@@ -189,3 +220,22 @@ FROM p JOIN t tx ON tx.program = p.program AND tx.node = p.x
        JOIN t tz ON tz.program = p.program AND tz.node = p.z
 WHERE tx.type IS NOT NULL AND ty.type IS NOT NULL AND tz.type IS NOT NULL
 GROUP BY ALL"""
+
+CROSS_SOLUTION_MOTIFS_SQL = f"""
+WITH {_EDGES},
+t AS (SELECT program, node, min(type) AS type FROM (
+        SELECT program, src AS node, src_type AS type FROM dependency_edges
+        UNION ALL SELECT program, dst, dst_type FROM dependency_edges) GROUP BY ALL),
+o AS (SELECT DISTINCT ID AS program, {sq.null_if_missing('solution')} AS solution FROM programs
+      WHERE NOT {sq.missing('solution')} AND ID IN (SELECT program FROM e)),
+n AS (SELECT solution, count(*) AS size FROM o GROUP BY 1),
+h AS (SELECT DISTINCT a.program, tx.type AS type_x, ty.type AS type_y, tz.type AS type_z
+      FROM e a JOIN e b ON a.program = b.program AND a.dst = b.src AND a.src <> b.dst
+      JOIN t tx ON tx.program = a.program AND tx.node = a.src
+      JOIN t ty ON ty.program = a.program AND ty.node = a.dst
+      JOIN t tz ON tz.program = a.program AND tz.node = b.dst
+      WHERE tx.type IS NOT NULL AND ty.type IS NOT NULL AND tz.type IS NOT NULL),
+s AS (SELECT type_x, type_y, type_z, solution, count(*) AS k FROM h JOIN o USING (program) GROUP BY ALL)
+SELECT type_x, type_y, type_z, list_sort(list(solution)) AS solutions, CAST(sum(k) AS BIGINT) AS n_programs,
+       min(k / size) AS min_support
+FROM s JOIN n USING (solution) GROUP BY ALL HAVING count(*) >= 2"""

@@ -20,8 +20,9 @@ from stackmine.functions import sqltext as sq
 from stackmine.functions.lists import nonempty_list_flag
 from stackmine.functions.missing import null_if_missing
 from stackmine.functions.times import parse_utc_time, quarter_start
-from stackmine.operators.common import broadcast_if_small, scalar_row
-from stackmine.operators.files import program_files
+from stackmine.functions.paths import is_vendored
+from stackmine.operators.common import scalar_row
+from stackmine.operators.files import assign_files, latest_file_facts
 from stackmine.plans.curation import latest_repositories
 from stackmine.sources.tables import read_table
 
@@ -41,15 +42,18 @@ def resource_matches(source_files: DataFrame, programs: DataFrame, aliases: Data
 
     ``owners``: ``(program, repository, solution, language, tested)`` of every program with at
     least one belonging file.  ``matches``: distinct ``(program, resource_type,
-    provider)`` found in its files.  The alias table is broadcast after a size
-    check and joined on (solution, language); the substring test runs map-side.
+    provider)`` found in its files.  The raw types of the alias table are gathered into
+    one row and searched for at the scan, so only those found travel on, not file text.
     """
-    files = program_files(source_files, programs, _program_meta())
-    owners = files.select("program", "repository", "solution", "language", "tested").distinct()
-    alias = broadcast_if_small(aliases.select("solution", "language", "raw_type",
-                                              "resource_type", "provider").distinct())
-    matches = (files.join(alias, ["solution", "language"])
-               .where(F.col("content").contains(F.col("raw_type")))
+    raw_types = aliases.agg(F.collect_set("raw_type").alias("_raw"), (F.count(F.lit(1)) >= 0).alias("_all"))
+    files = source_files.where(~is_vendored("path")).withColumn("_all", F.crc32("path") >= 0)
+    found = latest_file_facts(files.join(raw_types, "_all"), {
+        "found": F.filter("_raw", lambda raw: F.col("content").contains(raw))})
+    owned = found.join(assign_files(found, programs, _program_meta()), ["repository", "path"])
+    owners = owned.select("program", "repository", "solution", "language", "tested").distinct()
+    alias = aliases.select("solution", "language", "raw_type", "resource_type", "provider").distinct()
+    matches = (owned.select("program", "solution", "language", F.explode("found").alias("raw_type")).distinct()
+               .join(alias, ["solution", "language", "raw_type"])
                .select("program", "resource_type", "provider").distinct())
     return owners, matches
 

@@ -92,9 +92,8 @@ def approx_fork_quantiles(repositories: DataFrame, qs=(0.5, 0.9, 0.99, 0.999),
     """
     probs = F.array(*[F.lit(float(q)) for q in qs])
     est = repositories.agg(F.percentile_approx(F.col("forks"), probs, accuracy).alias("v"))
-    return est.select(F.posexplode(F.arrays_zip(probs.alias("q"), F.col("v").alias("value")))
-                      ).select(F.col("col.q").alias("q"),
-                               F.col("col.value").cast("bigint").alias("value"))
+    return est.select("v", F.posexplode(probs).alias("i", "q")).select(
+        "q", F.get("v", F.col("i")).cast("bigint").alias("value"))
 
 
 def creation_trend(repositories: DataFrame) -> DataFrame:

@@ -39,19 +39,12 @@ def _typed(c: str, dtype) -> F.Column:
 def read_metadata_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one of the metadata CSV files with its declared schema.
 
-    Every column is read as text first; missing tokens become null in typed
-    columns and text columns keep their raw text (the reports decide what is
-    missing), then typed columns are cast with ``try_cast``.
+    Every column is read as text first; missing tokens become null, then typed
+    columns are cast with ``try_cast``.
     """
     schema = RAW_SCHEMAS[table]
     raw = _read_text(spark, path, [f.name for f in schema.fields])
-    cols = []
-    for f in schema.fields:
-        if isinstance(f.dataType, StringType):
-            cols.append(F.col(f.name))
-        else:
-            cols.append(_typed(f.name, f.dataType))
-    return raw.select(*cols)
+    return raw.select(*[_typed(f.name, f.dataType) for f in schema.fields])
 
 
 _CANDIDATES = (("boolean", BooleanType()), ("bigint", LongType()), ("double", DoubleType()),
@@ -79,7 +72,7 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     cols = []
     for c in raw.columns:
         chosen = next((d for n, d in _CANDIDATES if verdict.get(f"{c}\u0000{n}")), StringType())
-        cols.append(_typed(c, chosen) if not isinstance(chosen, StringType) else F.col(c))
+        cols.append(_typed(c, chosen))
     return raw.select(*cols)
 
 

@@ -106,3 +106,12 @@ def test_folder_and_ancestors(spark):
     from stackmine.functions.paths import folder_and_ancestors
     assert one(spark, folder_and_ancestors, "a/b") == ["", "a", "a/b"]
     assert one(spark, folder_and_ancestors, "") == [""]
+
+
+def test_long_lists_decode_and_trailing_newlines_do_not(spark):
+    # Made-up list and time text, with a newline that a crawl never writes.
+    long = "[" + ", ".join(["'a'"] * 50_000) + "]"
+    df = spark.createDataFrame([(long, "2019-05-03T12:34:56Z"), ("['a']\n", "2019-05-03T12:34:56Z\n")], "l string, t string")
+    rows = df.select(F.size(decode_list("l")).alias("n"), parse_utc_time("t").alias("t")).collect()
+    assert rows[0].n == 50_000 and rows[0].t is not None
+    assert rows[1].n in (None, -1) and rows[1].t is None
