@@ -26,7 +26,8 @@ def test_approx_fork_quantiles_rank_bound(spark):
 
 def test_approx_quantiles_empty(spark):
     df = spark.createDataFrame([(None,)], "forks bigint")
-    assert all(r.value is None for r in reports.approx_fork_quantiles(df).collect())
+    found = reports.approx_fork_quantiles(df).collect()
+    assert [(r.q, r.value) for r in found] == [(0.5, None), (0.9, None), (0.99, None), (0.999, None)]
 
 
 def test_approx_distinct_within_five_percent(spark):
@@ -67,12 +68,18 @@ def test_cluster_jobs_cover_every_program(spark):
     assert len({r.program for r in g}) == len(g) and len({r.cluster for r in g}) > 1
 
 
-def test_topics_are_distributions(spark):
-    d = data_dir("sf0.001")
-    files = text._files(spark, d)
-    rows = text.infrastructure_topics(files, k=4, max_iter=10).collect()
-    assert rows and all(abs(sum(r.topic_mixture) - 1) < 1e-6 for r in rows)
-    assert all(0 <= r.dominant_topic < 4 and len(r.dominant_terms) == 10 for r in rows)
+def test_topics_separate_programs_by_rare_tokens(spark):
+    # Made-up programs: two groups whose tokens each occur in one program only or in few.
+    rng = np.random.default_rng(3)
+    words = [[f"{kind}token{i}" for i in range(60)] for kind in ("storage", "network")]
+    rows = [(f"{kind}-{i}", " ".join(rng.choice(words[kind], 40)) + f" only{kind}x{i}") for kind in (0, 1) for i in range(20)]
+    files = spark.createDataFrame([*rows, ("single", "lonelytoken")], "program string, content string")
+    found = {r.program: r for r in text.infrastructure_topics(files, k=2, buckets=4096).collect()}
+    assert len(found) == 41
+    assert all(abs(sum(r.topic_mixture) - 1) < 1e-6 and len(r.dominant_terms) == 10 for r in found.values())
+    groups = [[found[f"{kind}-{i}"].dominant_topic for i in range(20)] for kind in (0, 1)]
+    main = [max(set(g), key=g.count) for g in groups]
+    assert main[0] != main[1] and all(g.count(m) >= 18 for g, m in zip(groups, main))
 
 
 def test_curated_tables_and_quarantine(spark, scratch):
