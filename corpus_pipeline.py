@@ -18,11 +18,14 @@ from stackmine.llm.texts import unused
 from stackmine.session import run_dir
 from stackmine.sources.tables import read_table
 
+LEAST_SCORE = 0.3
+
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language the network can tell; texts without a letter go."""
+    """Documents whose language the network can tell: texts without a letter go, and those
+    for which no language gets a probability of ``LEAST_SCORE``."""
     found = language_id.language_of(language_id.train_on(docs), F.col("text"))
-    return docs.where(found["lang_pred"] != language_id.UNDETERMINED)
+    return docs.where((found["lang_pred"] != language_id.UNDETERMINED) & (found["score"] >= LEAST_SCORE))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
