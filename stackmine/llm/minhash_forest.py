@@ -59,7 +59,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 def shingle_sets(texts: list[str]) -> list[np.ndarray]:
     """The sorted distinct run hashes of each text."""
     known = kept_in_worker("word hashes", WordHashes)
-    if len(known) > 1_000_000:
+    if len(known) > 400_000:
         known.clear()
     out = []
     for text in texts:

@@ -117,7 +117,7 @@ def train(rows: list[tuple[int, str]], epochs: int = 6, batch: int = 32, rate: f
     return model
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int = 1200) -> DataFrame:
+def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int = 1000) -> DataFrame:
     """At most ``per_label`` documents of each quality, with up to 1,000 characters from a
     random place of each."""
     marked = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").alias("label"))

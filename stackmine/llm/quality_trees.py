@@ -165,7 +165,7 @@ def best_split(x: np.ndarray, slope: np.ndarray, bend: np.ndarray, cuts: list[np
     return found
 
 
-def train_on(docs: DataFrame, labels: DataFrame, per_label: int = 2000) -> Trees | None:
+def train_on(docs: DataFrame, labels: DataFrame, per_label: int = 1000) -> Trees | None:
     """Fit the trees to at most ``per_label`` labelled documents of each quality."""
     marked = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").alias("label"))
     chosen = sample_per_label(marked, "label", F.xxhash64("doc_id"), per_label)

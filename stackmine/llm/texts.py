@@ -54,8 +54,9 @@ def in_fold(key: Column, folds: int, fold: int) -> Column:
 def sample_per_label(rows: DataFrame, label: str, order: Column, limit: int) -> DataFrame:
     """At most ``limit`` rows per label, those first in a hashed order.
 
-    Spark applies the limit in every task before the shuffle, so a label that holds most
-    rows still sends only ``limit`` rows per task.
+    Spark applies limits of up to 1,000 (``spark.sql.optimizer.windowGroupLimitThreshold``)
+    in every task before the shuffle, so a label that holds most rows still sends only
+    ``limit`` rows per task.
     """
     ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy(label).orderBy(order)))
     return ranked.where(F.col("_rank") <= limit).drop("_rank")

@@ -94,7 +94,7 @@ class LongestMatch:
 class WordCounts:
     """Sums of word counts, through a bounded cache of words."""
 
-    def __init__(self, vocabulary: list[bytes], limit: int = 1_000_000):
+    def __init__(self, vocabulary: list[bytes], limit: int = 400_000):
         self.match, self.limit, self.known = LongestMatch(vocabulary), limit, {}
 
     def of_texts(self, texts: list[str]) -> list[int]:

@@ -18,7 +18,7 @@ class WordCache:
     ``encode_parts`` gets such parts of texts, most of which start with a space.
     """
 
-    def __init__(self, encode_parts: Callable[[list[str]], list[bytes]], limit: int = 1_000_000):
+    def __init__(self, encode_parts: Callable[[list[str]], list[bytes]], limit: int = 400_000):
         self.encode_parts, self.limit = encode_parts, limit
         self.known: dict[str, bytes] = {}
 
