@@ -21,6 +21,7 @@ class WordCache:
     def __init__(self, encode_parts: Callable[[list[str]], list[bytes]], limit: int = 400_000):
         self.encode_parts, self.limit = encode_parts, limit
         self.known: dict[str, bytes] = {}
+        self.marks = dict(zip(".,", encode_parts([".", ","])))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > self.limit:
@@ -30,10 +31,14 @@ class WordCache:
         for words in cut:
             if words:
                 words[0:2] = [words[0] + " "]
-        fresh = list(set().union(*filter(None, cut)).difference(self.known))
+        fresh = set().union(*filter(None, cut)).difference(self.known)
+        # A full stop or comma after a letter is a piece of its own.
+        marked = [w for w in fresh if w[-1:] in self.marks and w[-2:-1].isalpha()]
+        fresh = list(fresh.difference(marked).union(w[:-1] for w in marked).difference(self.known))
         if fresh:
             parts = [w[:-1] if w.endswith(" ") else " " + w for w in fresh]
             self.known.update(zip(fresh, self.encode_parts(parts)))
+        self.known.update((w, self.known[w[:-1]] + self.marks[w[-1]]) for w in marked)
         get = self.known.__getitem__
         return [b"".join(map(get, words)) if words else self.encode_parts([text])[0]
                 for text, words in zip(texts, cut)]
