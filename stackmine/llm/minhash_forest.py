@@ -2,12 +2,17 @@
 
 A document's set holds its distinct runs of five words, lower-cased from A to Z; a shorter
 text is one run.  Documents with equal sets form one class, and only classes are compared.
-Each class has 64 minimum hashes.  They are sorted in twelve orders that start at different
+Each class has 64 minimum hashes.  They are sorted in sixteen orders that start at different
 hashes, so similar sets stand near each other in some order.  A class looks back through the
-sorted rows for those with at least 45 equal hashes.  It must share the first four hashes
-with them, and one more for each doubling of the distance, so the search goes deeper where
+sorted rows for those with at least 42 equal hashes.  It must share the first three hashes
+with them, and one more whenever the distance grows fourfold, so the search goes deeper where
 many sets are alike.  All pairs found are then compared on their full sets.
 
+The search runs twice.  At first a class stops at three partners in an order, which joins
+large families of similar texts without listing all their pairs.  The second search has no
+such limit, but passes over rows of the class's own component, so it finds every link
+that can still join two components.
+
 Documents link if 100 * intersection >= 85 * union.  Null texts and texts without words have
 an empty set and link with nothing.  Rows without ``doc_id`` take part, but name a component
 only if no other member does.  Rows that share a ``doc_id`` are judged by their own texts.
@@ -33,13 +38,12 @@ from stackmine.sources.tables import read_table
 
 RUN = 5
 HASHES = 64
-TREES = 12
-SHIFT = 5
-LEAST_DEPTH = 4
-LEAST_EQUAL = 45
+TREES = 16
+SHIFT = 4
+LEAST_DEPTH = 3
+LEAST_EQUAL = 42
 PARTNERS = 3
 PERCENT = 85
-CARRIED = 65_536
 MULTIPLIERS = np.random.default_rng(5).integers(1, 2**31, (2, HASHES), np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -110,48 +114,84 @@ def full_sets(texts: pa.Array) -> pa.Array:
                                       names=["set_key", "shingles"])
 
 
-def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Likely pairs (a, b) among rows (tree, order, set_key) sorted by tree and order."""
-    trees, order, keys = np.zeros(0, np.int32), np.zeros((0, HASHES), np.uint16), np.zeros(0, np.int64)
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        old = len(keys)
-        fresh = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint16).reshape(-1, HASHES)
-        trees = np.concatenate([trees, batch.column(0).to_numpy()])
-        order = np.concatenate([order, fresh])
-        keys = np.concatenate([keys, batch.column(2).to_numpy()])
-        active, partners = np.arange(old, len(keys)), np.zeros(len(keys), np.int8)
-        left, right = [keys[:0]], [keys[:0]]
-        distance = 0
-        while len(active):
-            distance += 1
-            depth = LEAST_DEPTH + distance.bit_length() - 1
-            active = active[active >= distance]
-            active = active[trees[active] == trees[active - distance]]
-            active = active[(order[active, :depth] == order[active - distance, :depth]).all(axis=1)]
-            alike = active[(order[active] == order[active - distance]).sum(axis=1) >= LEAST_EQUAL]
-            left.append(keys[alike])
-            right.append(keys[alike - distance])
-            partners[alike] += 1
-            active = active[partners[active] < PARTNERS]
-        a, b = np.concatenate(left), np.concatenate(right)
-        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
-        # Later rows can only match rows of the region that is still open.
-        start = max(0, len(keys) - CARRIED)
-        same = (trees[start:] == trees[-1]) & (order[start:, :LEAST_DEPTH] == order[-1, :LEAST_DEPTH]).all(axis=1)
-        start += int(np.argmax(same))
-        trees, order, keys = trees[start:], order[start:], keys[start:]
-
-
-def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of classes (set_key, signature) that stand near each other in an order."""
-    start = F.col("tree") * 2 * SHIFT
-    rows = (classes.select(F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "signature", "set_key")
+def least_depth(distance: np.ndarray) -> np.ndarray:
+    """How many first hashes two rows must share at this distance in an order."""
+    return LEAST_DEPTH + (np.frexp(distance)[1] - 1) // 2
+
+
+def shared_depth(equal: np.ndarray) -> np.ndarray:
+    """The number of leading true values in each row."""
+    return np.where(equal.all(axis=1), equal.shape[1], equal.argmin(axis=1))
+
+
+def neighbours(partners: int | None):
+    """A search for likely pairs (a, b) of different components among sorted rows.
+
+    A class stops after ``partners`` of them in an order; None sets no limit.
+    """
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trees, order = np.zeros(0, np.int32), np.zeros((0, HASHES), np.uint16)
+        keys = sizes = components = np.zeros(0, np.int64)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            old = len(keys)
+            fresh = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint16).reshape(-1, HASHES)
+            order = np.concatenate([order, fresh])
+            trees, keys, sizes, components = (np.concatenate([x, batch.column(i).to_numpy()])
+                                              for x, i in ((trees, 0), (keys, 2), (sizes, 3), (components, 4)))
+            # The first row of each run of rows that belong to one component.
+            opens = np.concatenate([[True], components[1:] != components[:-1]])
+            run = np.maximum.accumulate(np.where(opens, np.arange(len(keys)), 0))
+            row = np.arange(old, len(keys))
+            at, found = row - 1, np.zeros(len(keys), np.int64)
+            left, right = [keys[:0]], [keys[:0]]
+            while len(row):
+                at = np.where((at >= 0) & (components[at] == components[row]), run[at] - 1, at)
+                row, at = row[at >= 0], at[at >= 0]
+                equal = order[row] == order[at]
+                near = (trees[row] == trees[at]) & (shared_depth(equal) >= least_depth(row - at))
+                row, at, equal = row[near], at[near], equal[near]
+                small, large = np.minimum(sizes[row], sizes[at]), np.maximum(sizes[row], sizes[at])
+                alike = (equal.sum(axis=1) >= LEAST_EQUAL) & (small * 100 >= large * PERCENT)
+                left.append(keys[row[alike]])
+                right.append(keys[at[alike]])
+                if partners is not None:
+                    found[row[alike]] += 1
+                    row, at = row[found[row] < partners], at[found[row] < partners]
+                at = at - 1
+            a, b = np.concatenate(left), np.concatenate(right)
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+            # A later row shares no more hashes with a row than the last one does.
+            open_ = (trees == trees[-1]) & (shared_depth(order == order[-1]) >= least_depth(np.arange(len(keys), 0, -1)))
+            trees, order, keys, sizes, components = (x[open_] for x in (trees, order, keys, sizes, components))
+
+    return search
+
+
+def candidate_pairs(classes: DataFrame, partners: int | None = None) -> DataFrame:
+    """Distinct pairs (a, b) of classes (set_key, signature, n_shingles, component) that stand
+    near each other in an order."""
+    rows = (classes.select(F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "*")
             .select("tree", F.concat(F.expr(f"substring(signature, tree * {2 * SHIFT} + 1)"),
-                                     F.expr(f"substring(signature, 1, tree * {2 * SHIFT})")).alias("order"), "set_key"))
-    return (rows.repartitionByRange("tree", "order").sortWithinPartitions("tree", "order")
-            .mapInArrow(neighbours, "a long, b long").distinct())
+                                     F.expr(f"substring(signature, 1, tree * {2 * SHIFT})")).alias("order"),
+                    "set_key", "n_shingles", "component"))
+    return (rows.repartitionByRange("tree", "order").sortWithinPartitions("tree", "order", "component")
+            .mapInArrow(neighbours(partners), "a long, b long").distinct())
+
+
+def confirmed_links(texts: DataFrame, classes: DataFrame, pairs: DataFrame, path: str) -> DataFrame:
+    """The pairs of classes whose full sets are similar enough."""
+    wanted = (pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
+              .join(classes.select("set_key", "sample"), "set_key").select("sample.*")
+              .select(F.col("doc_id").alias("wanted_id"), F.col("text_key").alias("wanted_key")))
+    sets = (texts.join(wanted, texts["doc_id"].eqNullSafe(F.col("wanted_id")) & (F.xxhash64("text") == F.col("wanted_key")), "left_semi")
+            .select(full_sets("text").alias("s")).select("s.*").dropDuplicates(["set_key"]))
+    sets = written(sets, f"{path}/sets")
+    both = F.size(F.array_intersect("left", "right"))
+    return written(pairs.join(sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("left")), "a")
+                   .join(sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("right")), "b")
+                   .where(both * 100 >= (F.size("left") + F.size("right") - both) * PERCENT).select("a", "b"), f"{path}/links")
 
 
 def near_duplicates(docs: DataFrame, path: str) -> DataFrame:
@@ -164,18 +204,15 @@ def near_duplicates(docs: DataFrame, path: str) -> DataFrame:
                         .select("doc_id", "text_key", "s.*"), f"{path}/described")
     classes = described.where("set_key IS NOT NULL").groupBy("set_key").agg(
         F.min("doc_id").alias("first_doc"), F.min(F.struct("doc_id", "text_key")).alias("sample"),
-        F.first("signature").alias("signature"))
-    pairs = written(candidate_pairs(classes.select("set_key", "signature")), f"{path}/pairs")
-    wanted = (pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
-              .join(classes.select("set_key", "sample"), "set_key").select("sample.*")
-              .select(F.col("doc_id").alias("wanted_id"), F.col("text_key").alias("wanted_key")))
-    sets = (texts.join(wanted, texts["doc_id"].eqNullSafe(F.col("wanted_id")) & (F.xxhash64("text") == F.col("wanted_key")), "left_semi")
-            .select(full_sets("text").alias("s")).select("s.*").dropDuplicates(["set_key"]))
-    sets = written(sets, f"{path}/sets")
-    both = F.size(F.array_intersect("left", "right"))
-    links = (pairs.join(sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("left")), "a")
-             .join(sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("right")), "b")
-             .where(both * 100 >= (F.size("left") + F.size("right") - both) * PERCENT).select("a", "b"))
+        F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles"))
+    signed = classes.select("set_key", "signature", "n_shingles")
+    pairs = written(candidate_pairs(signed.withColumn("component", F.col("set_key")), PARTNERS), f"{path}/pairs")
+    links = confirmed_links(texts, classes, pairs, f"{path}/first")
+    groups = connected_components(links, f"{path}/families")
+    joined = signed.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
+        "component", F.coalesce("component", "set_key"))
+    others = written(candidate_pairs(joined).join(pairs, ["a", "b"], "left_anti"), f"{path}/others")
+    links = confirmed_links(texts, classes, others, f"{path}/second").union(groups)
     groups = connected_components(links, f"{path}/components").select(F.col("node").alias("set_key"), "component")
     member = classes.select("set_key", "first_doc").join(groups, "set_key", "left").withColumn(
         "component", F.coalesce("component", "set_key"))

@@ -173,6 +173,11 @@ def test_near_duplicates_equal_brute_force(spark, scratch):
                 copy = base.copy()
                 copy[rng.integers(0, size, edits)] = "changed"
                 texts.append(" ".join(copy).upper() if edits == 1 else "  ".join(copy))
+    base = rng.choice(words, 200)
+    for i in range(150):  # a family whose members lie on both sides of the threshold
+        copy = base.copy()
+        copy[rng.integers(0, 200, 2 + i % 3)] = f"own{i}"
+        texts.append(" ".join(copy))
     sets = []
     for text in texts:
         w = WORD.findall((text or "").translate(str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")))
