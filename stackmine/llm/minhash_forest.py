@@ -44,6 +44,7 @@ LEAST_DEPTH = 3
 LEAST_EQUAL = 42
 PARTNERS = 3
 PERCENT = 85
+SEARCHED = 1_024
 MULTIPLIERS = np.random.default_rng(5).integers(1, 2**31, (2, HASHES), np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -124,28 +125,26 @@ def shared_depth(equal: np.ndarray) -> np.ndarray:
     return np.where(equal.all(axis=1), equal.shape[1], equal.argmin(axis=1))
 
 
-def neighbours(partners: int | None):
-    """A search for likely pairs (a, b) of different components among sorted rows.
+def likely_pairs(batches: Iterator[pa.RecordBatch], partners: int | None = None) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+    """Row numbers of likely pairs of different components, with the table they point into.
 
-    A class stops after ``partners`` of them in an order; None sets no limit.
+    The batches hold sorted rows (tree, order, component, n_shingles, ...).  A row stops after
+    ``partners`` pairs; None sets no limit.
     """
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees, order = np.zeros(0, np.int32), np.zeros((0, HASHES), np.uint16)
-        keys = sizes = components = np.zeros(0, np.int64)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            old = len(keys)
-            fresh = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint16).reshape(-1, HASHES)
-            order = np.concatenate([order, fresh])
-            trees, keys, sizes, components = (np.concatenate([x, batch.column(i).to_numpy()])
-                                              for x, i in ((trees, 0), (keys, 2), (sizes, 3), (components, 4)))
-            # The first row of each run of rows that belong to one component.
-            opens = np.concatenate([[True], components[1:] != components[:-1]])
-            run = np.maximum.accumulate(np.where(opens, np.arange(len(keys)), 0))
-            row = np.arange(old, len(keys))
-            at, found = row - 1, np.zeros(len(keys), np.int64)
-            left, right = [keys[:0]], [keys[:0]]
+    kept: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = pa.Table.from_batches([*kept, batch]).combine_chunks()
+        order = np.frombuffer(b"".join(rows["order"].to_pylist()), np.uint16).reshape(-1, HASHES)
+        trees, sizes, components = (rows[c].to_numpy() for c in ("tree", "n_shingles", "component"))
+        # The first row of each run of rows that belong to one component.
+        opens = np.concatenate([[True], components[1:] != components[:-1]])
+        run = np.maximum.accumulate(np.where(opens, np.arange(len(rows)), 0))
+        found = np.zeros(len(rows), np.int64)
+        for first in range(len(rows) - batch.num_rows, len(rows), SEARCHED):
+            row = np.arange(first, min(first + SEARCHED, len(rows)))
+            at, left, right = row - 1, [row[:0]], [row[:0]]
             while len(row):
                 at = np.where((at >= 0) & (components[at] == components[row]), run[at] - 1, at)
                 row, at = row[at >= 0], at[at >= 0]
@@ -154,44 +153,84 @@ def neighbours(partners: int | None):
                 row, at, equal = row[near], at[near], equal[near]
                 small, large = np.minimum(sizes[row], sizes[at]), np.maximum(sizes[row], sizes[at])
                 alike = (equal.sum(axis=1) >= LEAST_EQUAL) & (small * 100 >= large * PERCENT)
-                left.append(keys[row[alike]])
-                right.append(keys[at[alike]])
+                left.append(row[alike])
+                right.append(at[alike])
                 if partners is not None:
                     found[row[alike]] += 1
                     row, at = row[found[row] < partners], at[found[row] < partners]
                 at = at - 1
-            a, b = np.concatenate(left), np.concatenate(right)
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
-            # A later row shares no more hashes with a row than the last one does.
-            open_ = (trees == trees[-1]) & (shared_depth(order == order[-1]) >= least_depth(np.arange(len(keys), 0, -1)))
-            trees, order, keys, sizes, components = (x[open_] for x in (trees, order, keys, sizes, components))
-
-    return search
-
-
-def candidate_pairs(classes: DataFrame, partners: int | None = None) -> DataFrame:
-    """Distinct pairs (a, b) of classes (set_key, signature, n_shingles, component) that stand
-    near each other in an order."""
-    rows = (classes.select(F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "*")
-            .select("tree", F.concat(F.expr(f"substring(signature, tree * {2 * SHIFT} + 1)"),
-                                     F.expr(f"substring(signature, 1, tree * {2 * SHIFT})")).alias("order"),
-                    "set_key", "n_shingles", "component"))
+            yield rows, np.concatenate(left), np.concatenate(right)
+        # A later row shares no more hashes with a row than the last one does.
+        open_ = (trees == trees[-1]) & (shared_depth(order == order[-1]) >= least_depth(np.arange(len(rows), 0, -1)))
+        kept = rows.slice(len(rows) - int(open_.sum())).to_batches()
+
+
+def nearest_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each class with its nearest likely partners, as pairs (a, b)."""
+    for rows, left, right in likely_pairs(batches, PARTNERS):
+        keys = rows["set_key"].to_numpy()
+        a, b = keys[left], keys[right]
+        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+
+
+def open_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Classes that are in a likely pair, by order."""
+    for rows, left, right in likely_pairs(batches):
+        members = np.unique(np.concatenate([left, right]))
+        yield pa.RecordBatch.from_arrays([rows[c].to_numpy()[members] for c in ("tree", "set_key")], names=["tree", "set_key"])
+
+
+def linked_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs (a, b) of components with a link between them; the rows hold the full sets.
+
+    All comparisons stay in the task, so many similar texts without links send no rows.
+    """
+    table = None
+    for rows, left, right in likely_pairs(batches):
+        if rows is not table:
+            table, sets, components = rows, rows["shingles"].chunk(0), rows["component"].to_numpy()
+            bounds = sets.offsets.to_numpy().astype(np.int64)
+            members = np.unique(sets.values.to_numpy()[bounds[0]:bounds[-1]], return_inverse=True)[1]
+            bounds -= bounds[0]
+            sizes, marked = np.diff(bounds), np.zeros(members.max() + 1, bool)
+        found = set()
+        by_row = np.argsort(left, kind="stable")
+        for group in np.split(by_row, np.flatnonzero(np.diff(left[by_row])) + 1) if len(left) else ():
+            row = left[group[0]]
+            own = members[bounds[row]:bounds[row + 1]]
+            marked[own] = True
+            for start in range(0, len(group), SEARCHED):
+                at = right[group[start:start + SEARCHED]]
+                ends = np.cumsum(sizes[at])
+                starts = ends - sizes[at]
+                both = np.add.reduceat(marked[members[np.repeat(bounds[at] - starts, sizes[at]) + np.arange(ends[-1])]],
+                                       starts, dtype=np.int64)
+                linked = both * 100 >= (sizes[at] + len(own) - both) * PERCENT
+                found.update((int(components[row]), int(c)) for c in np.unique(components[at[linked]]))
+            marked[own] = False
+        yield pa.RecordBatch.from_arrays([pa.array([pair[i] for pair in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
+
+def in_orders(classes: DataFrame) -> DataFrame:
+    """Each class (set_key, signature, ...) once for each order, with its hashes in that order."""
+    return (classes.select(F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "*")
+            .withColumn("order", F.concat(F.expr(f"substring(signature, tree * {2 * SHIFT} + 1)"),
+                                          F.expr(f"substring(signature, 1, tree * {2 * SHIFT})"))).drop("signature"))
+
+
+def search(rows: DataFrame, step, schema: str) -> DataFrame:
+    """Sort the rows of all orders and run a search step over them."""
     return (rows.repartitionByRange("tree", "order").sortWithinPartitions("tree", "order", "component")
-            .mapInArrow(neighbours(partners), "a long, b long").distinct())
+            .mapInArrow(step, schema).distinct())
 
 
-def confirmed_links(texts: DataFrame, classes: DataFrame, pairs: DataFrame, path: str) -> DataFrame:
-    """The pairs of classes whose full sets are similar enough."""
-    wanted = (pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
-              .join(classes.select("set_key", "sample"), "set_key").select("sample.*")
+def sets_of(texts: DataFrame, classes: DataFrame, keys: DataFrame, path: str) -> DataFrame:
+    """(set_key, shingles) of the classes in ``keys``, each from one of its texts."""
+    wanted = (keys.distinct().join(classes.select("set_key", "sample"), "set_key").select("sample.*")
               .select(F.col("doc_id").alias("wanted_id"), F.col("text_key").alias("wanted_key")))
-    sets = (texts.join(wanted, texts["doc_id"].eqNullSafe(F.col("wanted_id")) & (F.xxhash64("text") == F.col("wanted_key")), "left_semi")
-            .select(full_sets("text").alias("s")).select("s.*").dropDuplicates(["set_key"]))
-    sets = written(sets, f"{path}/sets")
-    both = F.size(F.array_intersect("left", "right"))
-    return written(pairs.join(sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("left")), "a")
-                   .join(sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("right")), "b")
-                   .where(both * 100 >= (F.size("left") + F.size("right") - both) * PERCENT).select("a", "b"), f"{path}/links")
+    return written(
+        texts.join(wanted, texts["doc_id"].eqNullSafe(F.col("wanted_id")) & (F.xxhash64("text") == F.col("wanted_key")), "left_semi")
+        .select(full_sets("text").alias("s")).select("s.*").dropDuplicates(["set_key"]), path)
 
 
 def near_duplicates(docs: DataFrame, path: str) -> DataFrame:
@@ -206,13 +245,18 @@ def near_duplicates(docs: DataFrame, path: str) -> DataFrame:
         F.min("doc_id").alias("first_doc"), F.min(F.struct("doc_id", "text_key")).alias("sample"),
         F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles"))
     signed = classes.select("set_key", "signature", "n_shingles")
-    pairs = written(candidate_pairs(signed.withColumn("component", F.col("set_key")), PARTNERS), f"{path}/pairs")
-    links = confirmed_links(texts, classes, pairs, f"{path}/first")
-    groups = connected_components(links, f"{path}/families")
-    joined = signed.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
-        "component", F.coalesce("component", "set_key"))
-    others = written(candidate_pairs(joined).join(pairs, ["a", "b"], "left_anti"), f"{path}/others")
-    links = confirmed_links(texts, classes, others, f"{path}/second").union(groups)
+    pairs = written(search(in_orders(signed.withColumn("component", F.col("set_key"))), nearest_pairs, "a long, b long"), f"{path}/pairs")
+    sets = sets_of(texts, classes, pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")), f"{path}/sets")
+    both = F.size(F.array_intersect("left", "right"))
+    links = (pairs.join(sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("left")), "a")
+             .join(sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("right")), "b")
+             .where(both * 100 >= (F.size("left") + F.size("right") - both) * PERCENT).select("a", "b"))
+    families = connected_components(links, f"{path}/families")
+    joined = in_orders(signed.join(families.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
+        "component", F.coalesce("component", "set_key")))
+    undecided = written(search(joined, open_classes, "tree int, set_key long"), f"{path}/undecided")
+    sets = sets_of(texts, classes, undecided.select("set_key"), f"{path}/more_sets")
+    links = search(joined.join(undecided, ["tree", "set_key"]).join(sets, "set_key"), linked_components, "a long, b long").union(families)
     groups = connected_components(links, f"{path}/components").select(F.col("node").alias("set_key"), "component")
     member = classes.select("set_key", "first_doc").join(groups, "set_key", "left").withColumn(
         "component", F.coalesce("component", "set_key"))
