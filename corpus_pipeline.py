@@ -19,6 +19,7 @@ from stackmine.session import run_dir
 from stackmine.sources.tables import read_table
 
 LEAST_SCORE = 0.3
+NEAR_PERCENT = 80
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,8 +41,8 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return minhash_forest.keep_one_of_each(docs, run_dir(spark, "near_duplicates"))
+    """One document of each group of near-duplicates, which share ``NEAR_PERCENT`` of their word runs."""
+    return minhash_forest.keep_one_of_each(docs, run_dir(spark, "near_duplicates"), NEAR_PERCENT)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -4,23 +4,26 @@ A document's set holds its distinct runs of five words, lower-cased from A to Z;
 text is one run.  Documents with equal sets form one class, and only classes are compared.
 Each class has 64 minimum hashes.  They are sorted in sixteen orders that start at different
 hashes, so similar sets stand near each other in some order.  A class looks back through the
-sorted rows for those with at least 42 equal hashes.  It must share the first three hashes
-with them, and one more whenever the distance grows fourfold, so the search goes deeper where
-many sets are alike.  All pairs found are then compared on their full sets.
+sorted rows for those with enough equal hashes.  It must share the first three hashes with
+them, and more as the distance grows, so the search goes deeper where many sets are alike.
+Both numbers follow from the similarity asked for, so that a pair at the threshold is hardly
+ever missed.  All pairs found are then compared on their full sets.
 
 The search runs twice.  At first a class stops at three partners in an order, which joins
 large families of similar texts without listing all their pairs.  The second search has no
 such limit, but passes over rows of the class's own component, so it finds every link
 that can still join two components.
 
-Documents link if 100 * intersection >= 85 * union.  Null texts and texts without words have
+Documents link if 100 * intersection >= percent * union.  Null texts and texts without words have
 an empty set and link with nothing.  Rows without ``doc_id`` take part, but name a component
 only if no other member does.  Rows that share a ``doc_id`` are judged by their own texts.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -41,9 +44,7 @@ HASHES = 64
 TREES = 16
 SHIFT = 4
 LEAST_DEPTH = 3
-LEAST_EQUAL = 42
 PARTNERS = 3
-PERCENT = 85
 SEARCHED = 1_024
 MULTIPLIERS = np.random.default_rng(5).integers(1, 2**31, (2, HASHES), np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -115,9 +116,21 @@ def full_sets(texts: pa.Array) -> pa.Array:
                                       names=["set_key", "shingles"])
 
 
-def least_depth(distance: np.ndarray) -> np.ndarray:
-    """How many first hashes two rows must share at this distance in an order."""
-    return LEAST_DEPTH + (np.frexp(distance)[1] - 1) // 2
+def least_equal(percent: int) -> int:
+    """How many hashes two sets must share: 4.3 standard deviations below the mean of sets
+    that are just similar enough, which leaves out about one such pair in 100,000."""
+    share = percent / 100
+    return int(HASHES * share - 4.3 * math.sqrt(HASHES * share * (1 - share)))
+
+
+def least_depth(distance: np.ndarray, percent: int) -> np.ndarray:
+    """How many first hashes two rows must share at this distance in an order.
+
+    At 85 percent it is one more whenever the distance grows fourfold.  Less similar sets share
+    shorter beginnings, so there it grows more slowly.
+    """
+    slower = math.log(0.85) / math.log(percent / 100) if percent < 85 else 1.0
+    return LEAST_DEPTH + ((np.frexp(distance)[1] - 1) * slower // 2).astype(np.int64)
 
 
 def shared_depth(equal: np.ndarray) -> np.ndarray:
@@ -125,7 +138,8 @@ def shared_depth(equal: np.ndarray) -> np.ndarray:
     return np.where(equal.all(axis=1), equal.shape[1], equal.argmin(axis=1))
 
 
-def likely_pairs(batches: Iterator[pa.RecordBatch], partners: int | None = None) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+def likely_pairs(batches: Iterator[pa.RecordBatch], percent: int,
+                 partners: int | None = None) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
     """Row numbers of likely pairs of different components, with the table they point into.
 
     The batches hold sorted rows (tree, order, component, n_shingles, ...).  A row stops after
@@ -149,10 +163,10 @@ def likely_pairs(batches: Iterator[pa.RecordBatch], partners: int | None = None)
                 at = np.where((at >= 0) & (components[at] == components[row]), run[at] - 1, at)
                 row, at = row[at >= 0], at[at >= 0]
                 equal = order[row] == order[at]
-                near = (trees[row] == trees[at]) & (shared_depth(equal) >= least_depth(row - at))
+                near = (trees[row] == trees[at]) & (shared_depth(equal) >= least_depth(row - at, percent))
                 row, at, equal = row[near], at[near], equal[near]
                 small, large = np.minimum(sizes[row], sizes[at]), np.maximum(sizes[row], sizes[at])
-                alike = (equal.sum(axis=1) >= LEAST_EQUAL) & (small * 100 >= large * PERCENT)
+                alike = (equal.sum(axis=1) >= least_equal(percent)) & (small * 100 >= large * percent)
                 left.append(row[alike])
                 right.append(at[alike])
                 if partners is not None:
@@ -161,32 +175,32 @@ def likely_pairs(batches: Iterator[pa.RecordBatch], partners: int | None = None)
                 at = at - 1
             yield rows, np.concatenate(left), np.concatenate(right)
         # A later row shares no more hashes with a row than the last one does.
-        open_ = (trees == trees[-1]) & (shared_depth(order == order[-1]) >= least_depth(np.arange(len(rows), 0, -1)))
+        open_ = (trees == trees[-1]) & (shared_depth(order == order[-1]) >= least_depth(np.arange(len(rows), 0, -1), percent))
         kept = rows.slice(len(rows) - int(open_.sum())).to_batches()
 
 
-def nearest_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def nearest_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Each class with its nearest likely partners, as pairs (a, b)."""
-    for rows, left, right in likely_pairs(batches, PARTNERS):
+    for rows, left, right in likely_pairs(batches, percent, PARTNERS):
         keys = rows["set_key"].to_numpy()
         a, b = keys[left], keys[right]
         yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
 
-def open_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def open_classes(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Classes that are in a likely pair, by order."""
-    for rows, left, right in likely_pairs(batches):
+    for rows, left, right in likely_pairs(batches, percent):
         members = np.unique(np.concatenate([left, right]))
         yield pa.RecordBatch.from_arrays([rows[c].to_numpy()[members] for c in ("tree", "set_key")], names=["tree", "set_key"])
 
 
-def linked_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def linked_components(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs (a, b) of components with a link between them; the rows hold the full sets.
 
     All comparisons stay in the task, so many similar texts without links send no rows.
     """
     table = None
-    for rows, left, right in likely_pairs(batches):
+    for rows, left, right in likely_pairs(batches, percent):
         if rows is not table:
             table, sets, components = rows, rows["shingles"].chunk(0), rows["component"].to_numpy()
             bounds = sets.offsets.to_numpy().astype(np.int64)
@@ -205,7 +219,7 @@ def linked_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 starts = ends - sizes[at]
                 both = np.add.reduceat(marked[members[np.repeat(bounds[at] - starts, sizes[at]) + np.arange(ends[-1])]],
                                        starts, dtype=np.int64)
-                linked = both * 100 >= (sizes[at] + len(own) - both) * PERCENT
+                linked = both * 100 >= (sizes[at] + len(own) - both) * percent
                 found.update((int(components[row]), int(c)) for c in np.unique(components[at[linked]]))
             marked[own] = False
         yield pa.RecordBatch.from_arrays([pa.array([pair[i] for pair in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
@@ -218,10 +232,10 @@ def in_orders(classes: DataFrame) -> DataFrame:
                                           F.expr(f"substring(signature, 1, tree * {2 * SHIFT})"))).drop("signature"))
 
 
-def search(rows: DataFrame, step, schema: str) -> DataFrame:
+def search(rows: DataFrame, step, percent: int, schema: str) -> DataFrame:
     """Sort the rows of all orders and run a search step over them."""
     return (rows.repartitionByRange("tree", "order").sortWithinPartitions("tree", "order", "component")
-            .mapInArrow(step, schema).distinct())
+            .mapInArrow(partial(step, percent=percent), schema).distinct())
 
 
 def sets_of(texts: DataFrame, classes: DataFrame, keys: DataFrame, path: str) -> DataFrame:
@@ -233,10 +247,11 @@ def sets_of(texts: DataFrame, classes: DataFrame, keys: DataFrame, path: str) ->
         .select(full_sets("text").alias("s")).select("s.*").dropDuplicates(["set_key"]), path)
 
 
-def near_duplicates(docs: DataFrame, path: str) -> DataFrame:
+def near_duplicates(docs: DataFrame, path: str, percent: int) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for each document (doc_id, text).
 
-    Intermediate tables go below ``path``, a new folder that all executors share.
+    Documents link from a similarity of ``percent`` on.  Intermediate tables go below ``path``,
+    a new folder that all executors share.
     """
     texts = docs.select("doc_id", "text")
     described = written(texts.select("doc_id", F.xxhash64("text").alias("text_key"), describe("text").alias("s"))
@@ -245,18 +260,18 @@ def near_duplicates(docs: DataFrame, path: str) -> DataFrame:
         F.min("doc_id").alias("first_doc"), F.min(F.struct("doc_id", "text_key")).alias("sample"),
         F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles"))
     signed = classes.select("set_key", "signature", "n_shingles")
-    pairs = written(search(in_orders(signed.withColumn("component", F.col("set_key"))), nearest_pairs, "a long, b long"), f"{path}/pairs")
+    pairs = written(search(in_orders(signed.withColumn("component", F.col("set_key"))), nearest_pairs, percent, "a long, b long"), f"{path}/pairs")
     sets = sets_of(texts, classes, pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")), f"{path}/sets")
     both = F.size(F.array_intersect("left", "right"))
     links = (pairs.join(sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("left")), "a")
              .join(sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("right")), "b")
-             .where(both * 100 >= (F.size("left") + F.size("right") - both) * PERCENT).select("a", "b"))
+             .where(both * 100 >= (F.size("left") + F.size("right") - both) * percent).select("a", "b"))
     families = connected_components(links, f"{path}/families")
     joined = in_orders(signed.join(families.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
         "component", F.coalesce("component", "set_key")))
-    undecided = written(search(joined, open_classes, "tree int, set_key long"), f"{path}/undecided")
+    undecided = written(search(joined, open_classes, percent, "tree int, set_key long"), f"{path}/undecided")
     sets = sets_of(texts, classes, undecided.select("set_key"), f"{path}/more_sets")
-    links = search(joined.join(undecided, ["tree", "set_key"]).join(sets, "set_key"), linked_components, "a long, b long").union(families)
+    links = search(joined.join(undecided, ["tree", "set_key"]).join(sets, "set_key"), linked_components, percent, "a long, b long").union(families)
     groups = connected_components(links, f"{path}/components").select(F.col("node").alias("set_key"), "component")
     member = classes.select("set_key", "first_doc").join(groups, "set_key", "left").withColumn(
         "component", F.coalesce("component", "set_key"))
@@ -267,13 +282,13 @@ def near_duplicates(docs: DataFrame, path: str) -> DataFrame:
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def keep_one_of_each(docs: DataFrame, path: str) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, path: str, percent: int) -> DataFrame:
     """The documents without those that nearly repeat one with a lower ``doc_id``.
 
     All columns stay.  Of rows with the same ``doc_id`` one stays; rows without one stay if
     their texts differ.
     """
-    dropped = near_duplicates(docs, path).where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct()
+    dropped = near_duplicates(docs, path, percent).where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct()
     key = unused(docs.columns, "_nameless")
     return (docs.join(dropped, "doc_id", "left_anti")
             .withColumn(key, F.when(F.col("doc_id").isNull(), F.xxhash64("text")))
@@ -282,4 +297,4 @@ def keep_one_of_each(docs: DataFrame, path: str) -> DataFrame:
 
 def near_duplicates_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Group the near-duplicates of all documents and mark the one to keep of each group."""
-    return near_duplicates(read_table(spark, folder, "documents"), out or run_dir(spark, "near_duplicates"))
+    return near_duplicates(read_table(spark, folder, "documents"), out or run_dir(spark, "near_duplicates"), 85)

@@ -162,7 +162,8 @@ def test_poisson_tables(spark):
         assert abs((steps * (counts - r.rate) ** 2).sum() - r.rate) < 1e-6 * r.rate + 1e-9
 
 
-def test_near_duplicates_equal_brute_force(spark, scratch):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicates_equal_brute_force(spark, scratch, percent):
     rng = np.random.default_rng(6)
     words = [f"w{i}" for i in range(500)]
     texts = list(ODD)
@@ -186,14 +187,14 @@ def test_near_duplicates_equal_brute_force(spark, scratch):
     for _ in range(5):
         for i, a in enumerate(sets):
             for j, b in enumerate(sets):
-                if a and b and 100 * len(a & b) >= 85 * len(a | b):
+                if a and b and 100 * len(a & b) >= percent * len(a | b):
                     group[i] = group[j] = min(group[i], group[j])
-    rows = minhash_forest.near_duplicates(frame(spark, texts), os.path.join(scratch, "a")).collect()
+    rows = minhash_forest.near_duplicates(frame(spark, texts), os.path.join(scratch, "a"), percent).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == {
         i: (len(s), group[i], group[i] == i) for i, s in enumerate(sets)}
     nameless = F.when(F.col("doc_id") > 3, F.col("doc_id"))
     docs = frame(spark, ["same text"] * 6 + ["other"]).withColumn("doc_id", nameless)
-    kept = minhash_forest.keep_one_of_each(docs.union(docs), os.path.join(scratch, "b"))
+    kept = minhash_forest.keep_one_of_each(docs.union(docs), os.path.join(scratch, "b"), percent)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {None, 4, 6}
 
 
@@ -235,6 +236,10 @@ def test_pipeline_stages_keep_the_columns(spark, scratch, size):
 
     rng = np.random.default_rng(8)
     texts = [None, "###", *[prose(rng, [f"word{i}" for i in range(300)], 90) for _ in range(size)]][:size]
+    if size:  # the last text shares 78 of 94 word runs with the third
+        copy = texts[2].split()
+        copy[40] = copy[87] = "changed"
+        texts[-1] = " ".join(copy)
     docs = frame(spark, texts, ["en"] * size, ["s"] * size)
     spark.createDataFrame([(i, 1, 0) for i in range(size)], "doc_id long, quality int, toxic int").write.parquet(os.path.join(scratch, "labels.parquet"))
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -242,6 +247,6 @@ def test_pipeline_stages_keep_the_columns(spark, scratch, size):
         assert after.columns == docs.columns, name
         docs = corpus_pipeline.written(after, os.path.join(scratch, name))
         if size and name == "near-duplicates":
-            assert {r.doc_id for r in docs.collect()} == set(range(2, size))
+            assert {r.doc_id for r in docs.collect()} == set(range(2, size - 1))
     ids = corpus_pipeline.STAGES[-1][1](spark, docs, scratch)
     assert ids.where("NOT decodes").count() == 0 and ids.count() == docs.count()
