@@ -1,7 +1,8 @@
 """URL filtering with a tree of path templates and a list of rules.
 
 Each host has a tree of path segments.  Segment values that vary, such as numbers or titles,
-become the wildcard ``*``: those seen once, or in under a twentieth of their parent's urls.
+become the wildcard ``*``: those seen once, and those in under a twentieth of their parent's
+urls with too few labelled pages for a verdict of their own.
 Branches whose share of bad pages does not differ
 significantly from their parent's share are merged into the wildcard too.  A template is
 blocked if the share of bad pages among its labelled ones, smoothed towards the share of the
@@ -25,6 +26,7 @@ from stackmine.sources.tables import read_table
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 DEPTH = 3
 VALUES = 20
+STRENGTH = 20.0
 DEVIATIONS = 2.6
 
 
@@ -44,17 +46,20 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return out
 
 
-def add_templates(urls: DataFrame, path: str) -> DataFrame:
-    """Rows (host, path, ...) with ``template``, the first DEPTH segments with wildcards."""
+def add_templates(urls: DataFrame, path: str, prior: float) -> DataFrame:
+    """Rows (host, path, bad, ...) with ``template``, the first DEPTH segments with wildcards."""
+    # With fewer labelled pages, even pages that are all alike leave the verdict to the prior.
+    enough = max(1.0, STRENGTH * abs(1 - 2 * prior))
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
     rows = urls.withColumn("segments", F.slice(segments, 1, DEPTH)).withColumn("template", F.array().cast("array<string>"))
     for level in range(1, DEPTH + 1):
         segment = F.get("segments", F.lit(level - 1))
         rows = written(rows.withColumn("segment", segment), f"{path}/level{level}")
-        counts = rows.where("segment IS NOT NULL").groupBy("host", "template", "segment").agg(F.count("*").alias("n"))
+        counts = rows.where("segment IS NOT NULL").groupBy("host", "template", "segment").agg(
+            F.count("*").alias("n"), F.count("bad").alias("labelled"))
         totals = counts.groupBy("host", "template").agg(F.sum("n").alias("total"))
-        # At most VALUES values of a parent are fixed, so this table stays small for every host.
-        fixed = (counts.join(totals, ["host", "template"]).where((F.col("n") > 1) & (F.col("n") * VALUES >= F.col("total")))
+        stays = (F.col("n") * VALUES >= F.col("total")) | (F.col("labelled") >= enough)
+        fixed = (counts.join(totals, ["host", "template"]).where((F.col("n") > 1) & stays)
                  .select("host", "template", "segment", F.lit(True).alias("fixed")))
         name = F.when(F.col("fixed"), F.col("segment")).otherwise(F.lit("*"))
         rows = rows.join(fixed, ["host", "template", "segment"], "left").withColumn(
@@ -62,7 +67,7 @@ def add_templates(urls: DataFrame, path: str) -> DataFrame:
     return rows.drop("segments")
 
 
-def judge_templates(rows: DataFrame, prior: float, strength: float = 20.0) -> DataFrame:
+def judge_templates(rows: DataFrame, prior: float) -> DataFrame:
     """(host, template, blocked) from rows (host, template, bad), where ``bad`` may be null."""
     trees = rows.groupBy("host", "template").agg(F.count("bad").alias("labelled"), F.sum(F.col("bad").cast("long")).alias("bad"))
     trees = trees.withColumn("bad", F.coalesce("bad", F.lit(0))).withColumn("merged", F.col("template"))
@@ -75,7 +80,7 @@ def judge_templates(rows: DataFrame, prior: float, strength: float = 20.0) -> Da
         wild = F.concat(above, F.array(F.lit("*")), F.slice("merged", level + 1, DEPTH))
         trees = trees.withColumn("merged", F.when((F.size("merged") >= level) & alike, wild).otherwise(F.col("merged"))).drop("p", "q", "n")
     whole = Window.partitionBy("host", "merged")
-    purity = (F.sum("bad").over(whole) + strength * prior) / (F.sum("labelled").over(whole) + strength)
+    purity = (F.sum("bad").over(whole) + STRENGTH * prior) / (F.sum("labelled").over(whole) + STRENGTH)
     return trees.select("host", "template", (purity > 0.5).alias("blocked"))
 
 
@@ -87,8 +92,9 @@ def filter_urls(urls: DataFrame, path: str, rules: dict[str, str] = RULES) -> Da
     """
     host, tail = host_and_path(F.col("url"))
     rows = urls.select("page_id", "bad", host.alias("host"), tail.alias("path"))
-    rows = written(add_templates(rows, path), f"{path}/templates")
+    rows = written(rows, f"{path}/urls")
     prior = rows.agg(F.avg(F.col("bad").cast("int"))).first()[0] or 0.0
+    rows = written(add_templates(rows, path, prior), f"{path}/templates")
     judged = rows.join(judge_templates(rows, prior), ["host", "template"], "left")
     rule = fitting_rule(F.col("host"), F.col("path"), rules)
     by_rule = F.coalesce(*[F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()], F.lit(None)) if rules else F.lit(None)

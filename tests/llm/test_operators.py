@@ -230,6 +230,17 @@ def test_url_rules_and_templates(spark, scratch):
     assert {(r.template, r.verdict) for r in found.values() if r.page_id >= 1000} == {("spam/*", "block"), ("news/*", "allow")}
 
 
+def url_verdicts(spark, scratch, urls):
+    """The verdicts of labelled urls (url, bad), in their order."""
+    rows = spark.createDataFrame([(i, *u) for i, u in enumerate(urls)], "page_id long, url string, bad boolean")
+    return [r.verdict for r in url_templates.filter_urls(rows, os.path.join(scratch, "u")).orderBy("page_id").collect()]
+
+
+def test_small_sections_of_a_host_get_their_own_verdict(spark, scratch):
+    urls = [(f"http://site.com/part{i % 25}/{i}", i % 25 == 7) for i in range(1000)]
+    assert url_verdicts(spark, scratch, urls) == ["block" if bad else "allow" for _, bad in urls]
+
+
 @pytest.mark.parametrize("size", [0, 120])
 def test_pipeline_stages_keep_the_columns(spark, scratch, size):
     import corpus_pipeline
