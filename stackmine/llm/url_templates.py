@@ -15,6 +15,7 @@ Without labels every template is allowed.
 from __future__ import annotations
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,7 +25,6 @@ from stackmine.session import run_dir
 from stackmine.sources.tables import read_table
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-DEPTH = 3
 VALUES = 20
 STRENGTH = 20.0
 DEVIATIONS = 2.6
@@ -47,38 +47,56 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def add_templates(urls: DataFrame, path: str, prior: float) -> DataFrame:
-    """Rows (host, path, bad, ...) with ``template``, the first DEPTH segments with wildcards."""
+    """Rows (host, path, bad, ...) with ``template``, the segments of the path with wildcards.
+
+    Each level names one more segment, until no url has one left.  A url that is alone in its
+    branch leaves early, as nothing there can be fixed.  Levels are written below ``path``.
+    """
     # With fewer labelled pages, even pages that are all alike leave the verdict to the prior.
     enough = max(1.0, STRENGTH * abs(1 - 2 * prior))
-    segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    rows = urls.withColumn("segments", F.slice(segments, 1, DEPTH)).withColumn("template", F.array().cast("array<string>"))
-    for level in range(1, DEPTH + 1):
-        segment = F.get("segments", F.lit(level - 1))
-        rows = written(rows.withColumn("segment", segment), f"{path}/level{level}")
-        counts = rows.where("segment IS NOT NULL").groupBy("host", "template", "segment").agg(
-            F.count("*").alias("n"), F.count("bad").alias("labelled"))
+    rows = urls.withColumn("segments", F.filter(F.split("path", "/"), lambda s: s != "")).withColumn(
+        "template", F.array().cast("array<string>"))
+    done, level = [], 0
+    while True:
+        size = F.size("segments")
+        done.append(rows.where(size <= level))
+        rows = rows.where(size > level)
+        if rows.isEmpty():
+            break
+        rows = rows.withColumn("segment", F.get("segments", F.lit(level)))
+        counts = rows.groupBy("host", "template", "segment").agg(F.count("*").alias("n"), F.count("bad").alias("labelled"))
         totals = counts.groupBy("host", "template").agg(F.sum("n").alias("total"))
         stays = (F.col("n") * VALUES >= F.col("total")) | (F.col("labelled") >= enough)
-        fixed = (counts.join(totals, ["host", "template"]).where((F.col("n") > 1) & stays)
-                 .select("host", "template", "segment", F.lit(True).alias("fixed")))
-        name = F.when(F.col("fixed"), F.col("segment")).otherwise(F.lit("*"))
-        rows = rows.join(fixed, ["host", "template", "segment"], "left").withColumn(
-            "template", F.when(F.col("segment").isNull(), F.col("template")).otherwise(F.concat("template", F.array(name)))).drop("fixed", "segment")
-    return rows.drop("segments")
-
-
-def judge_templates(rows: DataFrame, prior: float) -> DataFrame:
-    """(host, template, blocked) from rows (host, template, bad), where ``bad`` may be null."""
+        known = (counts.join(totals, ["host", "template"]).where((F.col("total") == 1) | (F.col("n") > 1) & stays)
+                 .select("host", "template", "segment", (F.col("total") == 1).alias("alone")))
+        wild = F.array(F.lit("*"))
+        names = (F.when(F.col("alone"), F.array_repeat(F.lit("*"), size - level))
+                 .when(~F.col("alone"), F.array("segment")).otherwise(wild))
+        left = F.when(F.col("alone"), F.array().cast("array<string>")).otherwise(F.col("segments"))
+        level += 1
+        rows = written(rows.join(known, ["host", "template", "segment"], "left").withColumns(
+            {"template": F.concat("template", names), "segments": left}).drop("alone", "segment"), f"{path}/level{level}")
+    return reduce(DataFrame.unionByName, done).drop("segments")
+
+
+def judge_templates(rows: DataFrame, path: str, prior: float) -> DataFrame:
+    """(host, template, blocked) from rows (host, template, bad), where ``bad`` may be null.
+
+    Long templates take many steps; every few of them are written below ``path``.
+    """
+    depth = rows.agg(F.max(F.size("template"))).first()[0] or 0
     trees = rows.groupBy("host", "template").agg(F.count("bad").alias("labelled"), F.sum(F.col("bad").cast("long")).alias("bad"))
     trees = trees.withColumn("bad", F.coalesce("bad", F.lit(0))).withColumn("merged", F.col("template"))
-    for level in range(DEPTH, 0, -1):
+    for level in range(depth, 0, -1):
         above, branch = F.slice("merged", 1, level - 1), F.slice("merged", 1, level)
         share = lambda window: F.sum("bad").over(window) / F.greatest(F.sum("labelled").over(window), F.lit(1))
         parent, own = Window.partitionBy("host", above), Window.partitionBy("host", branch)
         trees = trees.withColumn("p", share(parent)).withColumn("q", share(own)).withColumn("n", F.sum("labelled").over(own))
         alike = F.abs(F.col("q") - F.col("p")) * F.sqrt("n") <= DEVIATIONS * F.sqrt(F.col("p") * (1 - F.col("p")))
-        wild = F.concat(above, F.array(F.lit("*")), F.slice("merged", level + 1, DEPTH))
+        wild = F.concat(above, F.array(F.lit("*")), F.slice("merged", level + 1, depth))
         trees = trees.withColumn("merged", F.when((F.size("merged") >= level) & alike, wild).otherwise(F.col("merged"))).drop("p", "q", "n")
+        if level % 4 == 0:
+            trees = written(trees, f"{path}/merged{level}")
     whole = Window.partitionBy("host", "merged")
     purity = (F.sum("bad").over(whole) + STRENGTH * prior) / (F.sum("labelled").over(whole) + STRENGTH)
     return trees.select("host", "template", (purity > 0.5).alias("blocked"))
@@ -95,7 +113,7 @@ def filter_urls(urls: DataFrame, path: str, rules: dict[str, str] = RULES) -> Da
     rows = written(rows, f"{path}/urls")
     prior = rows.agg(F.avg(F.col("bad").cast("int"))).first()[0] or 0.0
     rows = written(add_templates(rows, path, prior), f"{path}/templates")
-    judged = rows.join(judge_templates(rows, prior), ["host", "template"], "left")
+    judged = rows.join(judge_templates(rows, path, prior), ["host", "template"], "left")
     rule = fitting_rule(F.col("host"), F.col("path"), rules)
     by_rule = F.coalesce(*[F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()], F.lit(None)) if rules else F.lit(None)
     by_tree = F.when(F.col("blocked"), F.lit("block")).otherwise(F.lit("allow"))

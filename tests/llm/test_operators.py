@@ -241,6 +241,12 @@ def test_small_sections_of_a_host_get_their_own_verdict(spark, scratch):
     assert url_verdicts(spark, scratch, urls) == ["block" if bad else "allow" for _, bad in urls]
 
 
+def test_url_branches_below_a_date_get_their_own_verdict(spark, scratch):
+    urls = [(f"http://site.com/2021/05/{i % 2 + 10}/{'casino' if i % 4 < 2 else 'news'}/{i}", i % 4 < 2) for i in range(400)]
+    urls += [("http://site.com/" + "a/" * 9, False), ("http://other.com/" + "b/" * 40, False)]
+    assert url_verdicts(spark, scratch, urls) == ["block" if bad else "allow" for _, bad in urls]
+
+
 @pytest.mark.parametrize("size", [0, 120])
 def test_pipeline_stages_keep_the_columns(spark, scratch, size):
     import corpus_pipeline
