@@ -247,17 +247,18 @@ def sets_of(texts: DataFrame, classes: DataFrame, keys: DataFrame, path: str) ->
         .select(full_sets("text").alias("s")).select("s.*").dropDuplicates(["set_key"]), path)
 
 
-def near_duplicates(docs: DataFrame, path: str, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) for each document (doc_id, text).
+def grouped(docs: DataFrame, path: str, percent: int) -> DataFrame:
+    """(doc_id, text_key, n_shingles, first) for each document (doc_id, text).
 
-    Documents link from a similarity of ``percent`` on.  Intermediate tables go below ``path``,
-    a new folder that all executors share.
+    ``first`` is the member (nameless, doc_id, text_key) to keep of the document's component:
+    the one with the lowest ``doc_id``, or one without if no member has any.  It is null for
+    texts without words.
     """
     texts = docs.select("doc_id", "text")
     described = written(texts.select("doc_id", F.xxhash64("text").alias("text_key"), describe("text").alias("s"))
                         .select("doc_id", "text_key", "s.*"), f"{path}/described")
     classes = described.where("set_key IS NOT NULL").groupBy("set_key").agg(
-        F.min("doc_id").alias("first_doc"), F.min(F.struct("doc_id", "text_key")).alias("sample"),
+        F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key")).alias("sample"),
         F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles"))
     signed = classes.select("set_key", "signature", "n_shingles")
     pairs = written(search(in_orders(signed.withColumn("component", F.col("set_key"))), nearest_pairs, percent, "a long, b long"), f"{path}/pairs")
@@ -273,25 +274,36 @@ def near_duplicates(docs: DataFrame, path: str, percent: int) -> DataFrame:
     sets = sets_of(texts, classes, undecided.select("set_key"), f"{path}/more_sets")
     links = search(joined.join(undecided, ["tree", "set_key"]).join(sets, "set_key"), linked_components, percent, "a long, b long").union(families)
     groups = connected_components(links, f"{path}/components").select(F.col("node").alias("set_key"), "component")
-    member = classes.select("set_key", "first_doc").join(groups, "set_key", "left").withColumn(
+    member = classes.select("set_key", "sample").join(groups, "set_key", "left").withColumn(
         "component", F.coalesce("component", "set_key"))
-    lowest = member.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    named = member.join(lowest, "component").select("set_key", "component_id")
-    return described.join(named, "set_key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")).withColumn(
+    lowest = member.groupBy("component").agg(F.min("sample").alias("first"))
+    named = member.join(lowest, "component").select("set_key", "first")
+    return described.join(named, "set_key", "left").select("doc_id", "text_key", "n_shingles", "first")
+
+
+def near_duplicates(docs: DataFrame, path: str, percent: int) -> DataFrame:
+    """(doc_id, n_shingles, component_id, kept) for each document (doc_id, text).
+
+    Documents link from a similarity of ``percent`` on.  Intermediate tables go below ``path``,
+    a new folder that all executors share.
+    """
+    return grouped(docs, path, percent).select(
+        "doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def keep_one_of_each(docs: DataFrame, path: str, percent: int) -> DataFrame:
-    """The documents without those that nearly repeat one with a lower ``doc_id``.
+    """One document of each group of near-duplicates, that with the lowest ``doc_id``.
 
-    All columns stay.  Of rows with the same ``doc_id`` one stays; rows without one stay if
-    their texts differ.
+    All columns stay.  Rows without a ``doc_id`` and rows that share one are judged by their
+    own texts; of rows with the same ``doc_id`` and text one stays.
     """
-    dropped = near_duplicates(docs, path, percent).where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    key = unused(docs.columns, "_nameless")
-    return (docs.join(dropped, "doc_id", "left_anti")
-            .withColumn(key, F.when(F.col("doc_id").isNull(), F.xxhash64("text")))
+    same = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
+    dropped = grouped(docs, path, percent).where(F.col("first").isNotNull() & ~same).select(
+        F.col("doc_id").alias("dropped_id"), F.col("text_key").alias("dropped_key")).distinct()
+    key = unused(docs.columns, "_text_key")
+    rows = docs.withColumn(key, F.xxhash64("text"))
+    return (rows.join(dropped, rows["doc_id"].eqNullSafe(dropped["dropped_id"]) & (rows[key] == dropped["dropped_key"]), "left_anti")
             .dropDuplicates(["doc_id", key]).select(*docs.columns))
 
 

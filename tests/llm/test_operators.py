@@ -195,7 +195,16 @@ def test_near_duplicates_equal_brute_force(spark, scratch, percent):
     nameless = F.when(F.col("doc_id") > 3, F.col("doc_id"))
     docs = frame(spark, ["same text"] * 6 + ["other"]).withColumn("doc_id", nameless)
     kept = minhash_forest.keep_one_of_each(docs.union(docs), os.path.join(scratch, "b"), percent)
-    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {None, 4, 6}
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {4, 6}
+
+
+def test_rows_with_shared_or_missing_ids_are_judged_by_their_texts(spark, scratch):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(1, a), (1, b), (0, b + " end"), (None, a + " end"), (None, c), (None, c + " end"), (2, None), (2, "")]
+    kept = minhash_forest.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"), os.path.join(scratch, "k"), 80)
+    found = [tuple(r) for r in kept.collect()]
+    assert len(found) == 5 and {(1, a), (0, b + " end"), (2, None), (2, "")} < set(found)
+    assert [i for i, t in found if t in (c, c + " end")] == [None]
 
 
 def test_near_duplicate_vectors(spark, scratch):
