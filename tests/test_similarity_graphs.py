@@ -6,6 +6,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from stackmine.operators import cells
+from stackmine.operators.cells import cell_neighbours
 from stackmine.plans import embeddings, graphs, text
 from stackmine.sources.tables import read_table
 from tests.conftest import data_dir
@@ -32,7 +34,7 @@ def test_approximate_neighbours_recall(vectors):
     v, keys, mat = vectors
     want = exact_top5(keys, mat)
     got = {}
-    for r in embeddings.approximate_neighbours(v).collect():
+    for r in cell_neighbours(v, "program").collect():
         got.setdefault(r.program, set()).add(r.neighbour)
     assert set(got) == set(keys)
     recall = np.mean([len(got[k] & set(want[k])) / 5 for k in keys])
@@ -40,6 +42,39 @@ def test_approximate_neighbours_recall(vectors):
     assert all(len(n) <= 5 and k not in n for k, n in got.items())
 
 
+def test_identical_vectors_are_neighbours_of_each_other(spark):
+    rng = np.random.default_rng(4)
+    hot, others = rng.normal(size=8), rng.normal(size=(60, 8))
+    rows = [(f"h{i:03}", hot.tolist()) for i in range(700)] + [(f"o{i:02}", v.tolist()) for i, v in enumerate(others)]
+    rows += [("near", (hot + 1e-3).tolist())]
+    got = {}
+    for r in cell_neighbours(spark.createDataFrame(rows, "name string, vector array<double>"), "name", k=3).collect():
+        got.setdefault(r.name, []).append((r.neighbour, round(r.similarity, 9)))
+    assert set(got) == {name for name, _ in rows} and {len(n) for n in got.values()} == {3}
+    assert sorted(got["h500"]) == [("h000", 1.0), ("h001", 1.0), ("h002", 1.0)]
+    assert sorted(n for n, _ in got["h001"]) == ["h000", "h002", "h003"]
+    assert sorted(n for n, _ in got["near"]) == ["h000", "h001", "h002"]
+
+
+@pytest.mark.parametrize("count", [0, 1, 2])
+def test_neighbours_of_very_few_vectors(spark, count):
+    rows = [(i, [1.0, float(i)]) for i in range(count)]
+    found = cell_neighbours(spark.createDataFrame(rows, "id long, vector array<float>"), "id").collect()
+    assert [(r.id, r.neighbour) for r in sorted(found)] == ([(0, 1), (1, 0)] if count == 2 else [])
+
+
+def test_crowded_cells_are_searched_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(cells, "DATABASE_BLOCK", 16)
+    monkeypatch.setattr(cells, "QUERY_BLOCK", 32)
+    vectors = np.random.default_rng(5).normal(size=(400, 6))
+    keys = np.array([f"{i:03}" for i in range(400)], dtype=object)
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in zip(keys, vectors)], "id string, vector array<double>")
+    want, hits = exact_top5(keys, vectors), 0
+    for r in cell_neighbours(table, "id").collect():
+        hits += r.neighbour in want[r.id]
+    assert hits >= 0.9 * 5 * 400
+
+
 def test_kmeans_objective_close_to_best_of_seeds(spark, vectors):
     v, keys, mat = vectors
     clusters = {r.program: r.cluster for r in embeddings.cluster_vectors(v).collect()}
