@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.ml.fpm import PrefixSpan
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stackmine.functions.times import ntz_as_utc
+from stackmine.functions.times import ntz_as_utc, quarter_start
 from stackmine.sources.tables import read_table
 
 _MICROS_PER_HOUR = 3_600_000_000
@@ -85,6 +85,53 @@ def template_diff_summary(edits: DataFrame) -> DataFrame:
         "mean_edit_distance", "mean_added", "mean_removed", "n_missing_expected")
 
 
+def resource_inventory_by_quarter(changes: DataFrame) -> DataFrame:
+    """Programs that held each resource type at the end of every quarter, from the change log.
+
+    A program holds a type while its latest change of that type is no removal.  The last change
+    of each quarter becomes a step of +1, -1 or 0, and the running sum of all steps is the
+    inventory.  Each type has a row per quarter from its first change to the last change of any.
+    """
+    known = changes.where(F.col("resource_type").isNotNull())
+    quarter = quarter_start("committed_at", changes.schema["committed_at"].dataType)
+    # Redelivered changes are copies, which don't move a maximum.
+    last = known.groupBy("program", "resource_type", quarter.alias("quarter_start")).agg(
+        F.max(F.struct("committed_at", "change_id", "action"))["action"].alias("action"))
+    held = (F.col("action") != "remove").cast("int")
+    before = F.lag(held).over(Window.partitionBy("program", "resource_type").orderBy("quarter_start"))
+    steps = last.withColumn("step", held - F.coalesce(before, F.lit(0))).groupBy("resource_type", "quarter_start").agg(
+        F.sum("step").alias("step"))
+    by_type = Window.partitionBy("resource_type").orderBy("quarter_start")
+    # A total holds until the quarter before the next step, or until the end of the log.
+    until = F.coalesce(F.add_months(F.lead("quarter_start").over(by_type), -3), known.agg(F.max(quarter)).scalar())
+    totals = steps.select("resource_type", "quarter_start", F.sum("step").over(by_type).alias("n_programs"), until.alias("until"))
+    return totals.select(F.explode(F.sequence("quarter_start", "until", F.expr("interval 3 months"))).alias("quarter_start"),
+                         "resource_type", "n_programs")
+
+
+def request_term_effects(edits: DataFrame) -> DataFrame:
+    """Per IaC format and word of a change request: edits with that word, and their mean size.
+
+    Words are runs of Unicode letters, combining marks and decimal digits in lower case, so
+    accents written as marks of their own stay in their word.
+    """
+    words = F.array_distinct(F.regexp_extract_all(F.lower("request"), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), 0))
+    asked = edits.select("edit_id", F.explode(words).alias("term"))
+    sizes = template_diff(edits).select("edit_id", "iac_format", "edit_distance", F.size("added_lines").alias("added"),
+                                        F.size("removed_lines").alias("removed"))
+    return asked.join(sizes, "edit_id").groupBy("iac_format", "term").agg(
+        F.count(F.lit(1)).alias("n_edits"), F.avg("edit_distance").alias("mean_edit_distance"),
+        F.avg("added").alias("mean_added"), F.avg("removed").alias("mean_removed"))
+
+
+def resource_inventory_by_quarter_job(spark: SparkSession, folder: str) -> DataFrame:
+    return resource_inventory_by_quarter(read_table(spark, folder, "program_changes"))
+
+
+def request_term_effects_job(spark: SparkSession, folder: str) -> DataFrame:
+    return request_term_effects(read_table(spark, folder, "template_edits"))
+
+
 def late_change_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return late_change_report(read_table(spark, folder, "program_changes"))
 
@@ -111,6 +158,17 @@ SELECT DISTINCT change_id, program, committed_at, received_at,
 FROM program_changes
 WHERE epoch_us(received_at) - epoch_us(committed_at) > 7 * 24 * 3600000000"""
 
+RESOURCE_INVENTORY_BY_QUARTER_SQL = """
+WITH c AS (SELECT DISTINCT change_id, program, resource_type, action, committed_at,
+                  CAST(date_trunc('quarter', committed_at) AS DATE) AS q
+           FROM program_changes WHERE resource_type IS NOT NULL),
+calendar AS (SELECT resource_type, CAST(unnest(generate_series(min(q), (SELECT max(q) FROM c), INTERVAL 3 MONTH)) AS DATE)
+                      AS quarter_start FROM c GROUP BY resource_type),
+ends AS (SELECT k.quarter_start, k.resource_type, c.program, arg_max(c.action, (c.committed_at, c.change_id)) AS action
+         FROM calendar k JOIN c ON c.resource_type = k.resource_type AND c.q <= k.quarter_start GROUP BY ALL)
+SELECT quarter_start, resource_type, CAST(count(*) FILTER (WHERE action <> 'remove') AS BIGINT) AS n_programs
+FROM ends GROUP BY ALL"""
+
 _DIFF = """d AS (
   SELECT edit_id, iac_format, initial_template, expected_template,
          list_filter(list_transform(string_split(initial_template, chr(10)),
@@ -137,3 +195,12 @@ m AS (SELECT iac_format, count(*) FILTER (WHERE expected_template IS NULL) AS n_
 SELECT m.iac_format, CAST(coalesce(s.n_edits, 0) AS BIGINT) AS n_edits, s.mean_edit_distance,
        s.mean_added, s.mean_removed, CAST(m.n_missing AS BIGINT) AS n_missing_expected
 FROM m LEFT JOIN s USING (iac_format)"""
+
+
+REQUEST_TERM_EFFECTS_SQL = f"""
+WITH t AS ({TEMPLATE_DIFF_SQL}),
+w AS (SELECT DISTINCT edit_id, unnest(regexp_extract_all(lower(request), '[\\p{{L}}\\p{{M}}\\p{{Nd}}]+')) AS term
+      FROM template_edits)
+SELECT t.iac_format, w.term, CAST(count(*) AS BIGINT) AS n_edits, avg(t.edit_distance) AS mean_edit_distance,
+       avg(len(t.added_lines)) AS mean_added, avg(len(t.removed_lines)) AS mean_removed
+FROM w JOIN t USING (edit_id) GROUP BY ALL"""

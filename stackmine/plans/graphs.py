@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stackmine.functions import sqltext as sq
+from stackmine.functions.lists import nonempty_list_flag
 from stackmine.functions.missing import null_if_missing
+from stackmine.operators.common import scalar_row
 from stackmine.session import ensure_checkpoint_dir
 from stackmine.sources.tables import read_table
 
@@ -112,6 +114,45 @@ def cross_solution_motifs(edges: DataFrame, programs: DataFrame) -> DataFrame:
             .where(F.size("solutions") >= 2))
 
 
+def graph_programs(edges: DataFrame, programs: DataFrame, *columns: F.Column) -> DataFrame:
+    """Distinct ``(program, *columns)`` of the programs that have an edge between two resources."""
+    return programs.select(F.col("ID").alias("program"), *columns).distinct().join(
+        distinct_edges(edges).select("program").distinct(), "program", "left_semi")
+
+
+def production_fingerprint(edges: DataFrame, programs: DataFrame) -> DataFrame:
+    """Two-step patterns with their share among tested and untested programs, and Pearson's
+    chi-square (without continuity correction) of having the pattern against being tested.
+
+    The statistic of every pattern comes from its two counts and the two cohort sizes, so all
+    patterns are tested in one aggregation.
+    """
+    cohort = graph_programs(edges, programs, nonempty_list_flag("testing").alias("tested"))
+    sizes = scalar_row(cohort.agg(F.count_if("tested").alias("t"), F.count_if(~F.col("tested")).alias("u")))
+    t, u = F.lit(float(sizes["t"])), F.lit(float(sizes["u"]))
+    counts = program_motifs(edges).join(cohort, "program").groupBy("type_x", "type_y", "type_z").agg(
+        F.count_if("tested").alias("n_tested"), F.count_if(~F.col("tested")).alias("n_untested"))
+    a, c = F.col("n_tested").cast("double"), F.col("n_untested").cast("double")
+    spread = a * (u - c) - (t - a) * c
+    return counts.select("*", F.try_divide(a, t).alias("share_tested"), F.try_divide(c, u).alias("share_untested"),
+                         F.try_divide((t + u) * spread * spread, t * u * (a + c) * (t + u - a - c)).alias("chi_square"))
+
+
+def graph_structure_by_solution(spark: SparkSession, edges: DataFrame, programs: DataFrame) -> DataFrame:
+    """Size, connections and separate parts of dependency graphs, per solution and language.
+
+    Missing solutions and languages form their own groups.  A median holds one count per distinct
+    graph size and group, not one value per program.
+    """
+    named = graph_programs(edges, programs, null_if_missing("solution").alias("solution"),
+                           null_if_missing("language").alias("language"))
+    parts = graph_components(spark, edges).groupBy("program").agg(F.count_distinct("component").alias("parts"))
+    return (graph_features(edges).join(named, "program").join(parts, "program").groupBy("solution", "language").agg(
+        F.count(F.lit(1)).alias("n_programs"), F.median("n_nodes").alias("median_nodes"),
+        F.median("n_edges").alias("median_edges"), F.avg("mean_degree").alias("mean_degree"),
+        F.avg("parts").alias("mean_components")))
+
+
 def graph_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Connected components per program by iterative minimum-label propagation.
 
@@ -172,6 +213,14 @@ def cross_solution_motifs_job(spark: SparkSession, folder: str) -> DataFrame:
     return cross_solution_motifs(_edges(spark, folder), read_table(spark, folder, "programs"))
 
 
+def production_fingerprint_job(spark: SparkSession, folder: str) -> DataFrame:
+    return production_fingerprint(_edges(spark, folder), read_table(spark, folder, "programs"))
+
+
+def graph_structure_by_solution_job(spark: SparkSession, folder: str) -> DataFrame:
+    return graph_structure_by_solution(spark, _edges(spark, folder), read_table(spark, folder, "programs"))
+
+
 def two_hop_motifs_job(spark: SparkSession, folder: str) -> DataFrame:
     return two_hop_motifs(_edges(spark, folder))
 
@@ -239,3 +288,44 @@ s AS (SELECT type_x, type_y, type_z, solution, count(*) AS k FROM h JOIN o USING
 SELECT type_x, type_y, type_z, list_sort(list(solution)) AS solutions, CAST(sum(k) AS BIGINT) AS n_programs,
        min(k / size) AS min_support
 FROM s JOIN n USING (solution) GROUP BY ALL HAVING count(*) >= 2"""
+
+
+_TYPES = """t AS (SELECT program, node, min(type) AS type FROM (
+        SELECT program, src AS node, src_type AS type FROM dependency_edges
+        UNION ALL SELECT program, dst, dst_type FROM dependency_edges) GROUP BY ALL)"""
+
+PRODUCTION_FINGERPRINT_SQL = f"""
+WITH {_EDGES}, {_TYPES},
+o AS (SELECT DISTINCT ID AS program, {sq.nonempty_list('testing')} AS tested FROM programs
+      WHERE ID IN (SELECT program FROM e)),
+s AS (SELECT count(*) FILTER (WHERE tested) AS t, count(*) FILTER (WHERE NOT tested) AS u FROM o),
+h AS (SELECT DISTINCT a.program, tx.type AS type_x, ty.type AS type_y, tz.type AS type_z
+      FROM e a JOIN e b ON a.program = b.program AND a.dst = b.src AND a.src <> b.dst
+      JOIN t tx ON tx.program = a.program AND tx.node = a.src
+      JOIN t ty ON ty.program = a.program AND ty.node = a.dst
+      JOIN t tz ON tz.program = a.program AND tz.node = b.dst
+      WHERE tx.type IS NOT NULL AND ty.type IS NOT NULL AND tz.type IS NOT NULL),
+n AS (SELECT type_x, type_y, type_z, count(*) FILTER (WHERE tested) AS a, count(*) FILTER (WHERE NOT tested) AS c
+      FROM h JOIN o USING (program) GROUP BY ALL),
+-- Observed and expected programs in the four cells of each table.
+x AS (SELECT n.*, s.t, s.u, unnest([a, t - a, c, u - c]) AS seen,
+             unnest([t * (a + c) / (t + u), t * (t + u - a - c) / (t + u), u * (a + c) / (t + u),
+                     u * (t + u - a - c) / (t + u)]) AS expected FROM n, s)
+SELECT type_x, type_y, type_z, CAST(a AS BIGINT) AS n_tested, CAST(c AS BIGINT) AS n_untested,
+       CASE WHEN t > 0 THEN a / t END AS share_tested, CASE WHEN u > 0 THEN c / u END AS share_untested,
+       CASE WHEN min(expected) > 0 THEN sum((seen - expected) ** 2 / expected) END AS chi_square
+FROM x GROUP BY type_x, type_y, type_z, a, c, t, u"""
+
+GRAPH_STRUCTURE_BY_SOLUTION_SQL = f"""
+WITH RECURSIVE ends AS (SELECT program, src AS a, dst AS b FROM dependency_edges
+                        UNION SELECT program, dst, src FROM dependency_edges),
+reach(program, a, b) AS (SELECT program, a, a FROM ends UNION
+                         SELECT r.program, r.a, e.b FROM reach r JOIN ends e ON e.program = r.program AND e.a = r.b),
+parts AS (SELECT program, count(DISTINCT low) AS parts FROM
+          (SELECT program, a, min(b) AS low FROM reach GROUP BY ALL) GROUP BY program),
+f AS ({GRAPH_FEATURES_SQL}),
+o AS (SELECT DISTINCT ID AS program, {sq.null_if_missing('solution')} AS solution,
+             {sq.null_if_missing('language')} AS language FROM programs)
+SELECT solution, language, CAST(count(*) AS BIGINT) AS n_programs, median(n_nodes) AS median_nodes,
+       median(n_edges) AS median_edges, avg(mean_degree) AS mean_degree, avg(parts) AS mean_components
+FROM f JOIN o USING (program) JOIN parts USING (program) GROUP BY solution, language"""

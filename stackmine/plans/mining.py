@@ -21,9 +21,14 @@ from stackmine.functions.lists import nonempty_list_flag
 from stackmine.functions.missing import null_if_missing
 from stackmine.functions.times import parse_utc_time, quarter_start
 from stackmine.functions.paths import is_vendored
+from stackmine.functions.search import words_in
 from stackmine.operators.common import scalar_row
 from stackmine.operators.files import assign_files, latest_file_facts
+from stackmine.operators.ranks import ranking_quality
+from stackmine.plans.corpus import INSECURE_MARKERS
 from stackmine.plans.curation import latest_repositories
+from stackmine.session import run_dir
+from stackmine.sources.sinks import write_table
 from stackmine.sources.tables import read_table
 
 def _empty() -> F.Column:
@@ -36,23 +41,34 @@ def _program_meta() -> list:
             nonempty_list_flag("testing").alias("tested")]
 
 
-def resource_matches(source_files: DataFrame, programs: DataFrame, aliases: DataFrame
-                     ) -> tuple[DataFrame, DataFrame]:
+def program_findings(source_files: DataFrame, programs: DataFrame, aliases: DataFrame) -> DataFrame:
+    """What the latest version of every program file holds: ``(program, repository, solution,
+    language, tested, raw_types, markers, n_bytes)``, one row per file.
+
+    Each file is searched once, where it is read, for all raw types of the alias table (a fixed
+    vocabulary of hundreds) and all insecure markers.  The findings are written to the shared
+    folder, so that whatever is computed from them never touches file text again.
+    """
+    spark = source_files.sparkSession
+    raw_types = [r.raw_type for r in aliases.select("raw_type").distinct().collect()]
+    facts = latest_file_facts(source_files.where(~is_vendored("path")), {
+        "raw_types": words_in("content", raw_types), "markers": words_in("content", list(INSECURE_MARKERS)),
+        "n_bytes": F.octet_length("content").cast("bigint")})
+    owned = facts.join(assign_files(facts, programs, _program_meta()), ["repository", "path"]).select(
+        "program", "repository", "solution", "language", "tested", "raw_types", "markers", "n_bytes")
+    return spark.read.schema(owned.schema).parquet(write_table(owned, run_dir(spark, "program_findings")))
+
+
+def resource_matches(findings: DataFrame, aliases: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(owners, matches)``.
 
     ``owners``: ``(program, repository, solution, language, tested)`` of every program with at
     least one belonging file.  ``matches``: distinct ``(program, resource_type,
-    provider)`` found in its files.  The raw types of the alias table are gathered into
-    one row and searched for at the scan, so only those found travel on, not file text.
+    provider)`` found in its files.
     """
-    raw_types = aliases.agg(F.collect_set("raw_type").alias("_raw"), (F.count(F.lit(1)) >= 0).alias("_all"))
-    files = source_files.where(~is_vendored("path")).withColumn("_all", F.crc32("path") >= 0)
-    found = latest_file_facts(files.join(raw_types, "_all"), {
-        "found": F.filter("_raw", lambda raw: F.col("content").contains(raw))})
-    owned = found.join(assign_files(found, programs, _program_meta()), ["repository", "path"])
-    owners = owned.select("program", "repository", "solution", "language", "tested").distinct()
+    owners = findings.select("program", "repository", "solution", "language", "tested").distinct()
     alias = aliases.select("solution", "language", "raw_type", "resource_type", "provider").distinct()
-    matches = (owned.select("program", "solution", "language", F.explode("found").alias("raw_type")).distinct()
+    matches = (findings.select("program", "solution", "language", F.explode("raw_types").alias("raw_type")).distinct()
                .join(alias, ["solution", "language", "raw_type"])
                .select("program", "resource_type", "provider").distinct())
     return owners, matches
@@ -62,7 +78,12 @@ def basket_table(source_files: DataFrame, programs: DataFrame, aliases: DataFram
                  item: str = "resource_type") -> DataFrame:
     """``(program, repository, solution, language, tested, basket)``; the basket is the
     sorted distinct ``item`` values (resource types or providers), possibly empty."""
-    owners, matches = resource_matches(source_files, programs, aliases)
+    return baskets_of(program_findings(source_files, programs, aliases), aliases, item)
+
+
+def baskets_of(findings: DataFrame, aliases: DataFrame, item: str = "resource_type") -> DataFrame:
+    """The baskets of :func:`basket_table`, from findings that were gathered before."""
+    owners, matches = resource_matches(findings, aliases)
     per_prog = matches.groupBy("program").agg(F.array_sort(F.collect_set(item)).alias("basket"))
     return owners.join(per_prog, "program", "left").select(
         "program", "repository", "solution", "language", "tested",
@@ -216,6 +237,33 @@ def approx_distinct_resource_types(baskets: DataFrame, rsd: float = 0.01) -> Dat
                 "n_programs_approx")))
 
 
+def anomaly_insecurity_ranking(findings: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Per solution: how well the rarity scores rank programs with insecure settings above the rest.
+
+    Scores are compared after rounding to nine decimals.  Programs without a score, which have
+    no resource type, are left out.
+    """
+    baskets = baskets_of(findings, aliases)
+    insecure = findings.where(F.size("markers") > 0).select("program").distinct().withColumn("insecure", F.lit(True))
+    scored = (anomaly_scores(baskets).where(F.col("score").isNotNull()).select("program", F.round("score", 9).alias("score"))
+              .join(baskets.select("program", "solution"), "program").join(insecure, "program", "left")
+              .select("solution", "score", F.coalesce("insecure", F.lit(False)).alias("insecure")))
+    return ranking_quality(scored, "solution", "insecure", "score").withColumnRenamed("n_marked", "n_insecure")
+
+
+def corpus_coverage_gaps(baskets: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Programs per (solution, language, resource type) that the alias table names, also where
+    there are none, and their share of all baskets of that solution and language."""
+    known = aliases.select("solution", "language", "resource_type").distinct()
+    sizes = baskets.groupBy("solution", "language").agg(F.count(F.lit(1)).alias("size"))
+    counts = _items(baskets, "solution", "language").groupBy("solution", "language", "resource_type").agg(
+        F.count(F.lit(1)).alias("n"))
+    n, size = F.coalesce("n", F.lit(0)), F.coalesce("size", F.lit(0))
+    return (known.join(sizes, ["solution", "language"], "left").join(counts, ["solution", "language", "resource_type"], "left")
+            .select("solution", "language", "resource_type", n.alias("n_programs"), size.alias("n_group"),
+                    F.try_divide(n.cast("double"), size).alias("share")))
+
+
 def resource_type_trend_by_quarter(baskets: DataFrame, repositories: DataFrame) -> DataFrame:
     """Share of baskets holding each resource type, by the creation quarter of the
     program's repository (repositories deduplicated by latest ``updated`` text).
@@ -292,6 +340,16 @@ def resource_type_trend_by_quarter_job(spark: SparkSession, folder: str) -> Data
                                           read_table(spark, folder, "repositories"))
 
 
+def anomaly_insecurity_ranking_job(spark: SparkSession, folder: str) -> DataFrame:
+    aliases = read_table(spark, folder, "resource_aliases")
+    return anomaly_insecurity_ranking(program_findings(
+        read_table(spark, folder, "source_files"), read_table(spark, folder, "programs"), aliases), aliases)
+
+
+def corpus_coverage_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
+    return corpus_coverage_gaps(_baskets(spark, folder), read_table(spark, folder, "resource_aliases"))
+
+
 def approx_distinct_resource_types_job(spark: SparkSession, folder: str) -> DataFrame:
     return approx_distinct_resource_types(_baskets(spark, folder))
 
@@ -368,6 +426,32 @@ s AS (SELECT i.program, avg(-ln((coalesce(k.k, 0) + 1) * 1.0 / (b.b + 2))) AS sc
 SELECT bs.program, s.score, CAST(len(bs.basket) AS INTEGER) AS n_types, bs.tested
 FROM baskets bs LEFT JOIN s USING (program)"""
 
+_MARKER_FOUND = " OR ".join("contains(content, '" + m.replace("'", "''") + "')" for m in INSECURE_MARKERS)
+
+ANOMALY_INSECURITY_RANKING_SQL = f"""
+WITH scores AS ({ANOMALY_SCORES_SQL}), {sq.PROGRAM_FILES},
+flags AS (SELECT program, any_value(solution) AS solution, bool_or({_MARKER_FOUND}) AS insecure
+          FROM program_files GROUP BY program),
+r AS (SELECT f.solution, f.insecure, round(s.score, 9) AS score FROM scores s JOIN flags f USING (program)
+      WHERE s.score IS NOT NULL),
+n AS (SELECT solution, count(*) FILTER (WHERE insecure) AS n_insecure, count(*) FILTER (WHERE NOT insecure) AS n_other
+      FROM r GROUP BY solution),
+w AS (SELECT a.solution, avg(CASE WHEN a.score > b.score THEN 1.0 WHEN a.score = b.score THEN 0.5 ELSE 0 END) AS auc
+      FROM r a JOIN r b ON a.solution IS NOT DISTINCT FROM b.solution AND a.insecure AND NOT b.insecure
+      GROUP BY a.solution)
+SELECT n.solution, CAST(n_insecure AS BIGINT) AS n_insecure, CAST(n_other AS BIGINT) AS n_other, w.auc
+FROM n LEFT JOIN w ON n.solution IS NOT DISTINCT FROM w.solution"""
+
+CORPUS_COVERAGE_GAPS_SQL = f"""
+WITH {sq.BASKETS},
+a AS (SELECT DISTINCT solution, language, resource_type FROM resource_aliases)
+SELECT a.solution, a.language, a.resource_type,
+       CAST(count(b.program) FILTER (WHERE list_contains(b.basket, a.resource_type)) AS BIGINT) AS n_programs,
+       CAST(count(b.program) AS BIGINT) AS n_group,
+       CASE WHEN count(b.program) > 0
+            THEN count(b.program) FILTER (WHERE list_contains(b.basket, a.resource_type)) / count(b.program) END AS share
+FROM a LEFT JOIN baskets b ON a.solution = b.solution AND a.language = b.language GROUP BY ALL"""
+
 CROSS_SOLUTION_RESOURCE_TYPES_SQL = f"""
 WITH {sq.BASKETS}, {_ITEMS}
 SELECT resource_type, list_sort(list(DISTINCT solution)) AS solutions,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "repositories", "programs", "testing_files", "source_files", "dependency_edges",
     "program_changes", "program_embeddings", "template_edits", "keyword_rules",
-    "resource_aliases",
+    "resource_aliases", "late_repositories", "late_files",
 )
 
 

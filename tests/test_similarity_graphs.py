@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stackmine.operators import cells
 from stackmine.operators.cells import cell_neighbours
@@ -114,6 +115,43 @@ def test_near_duplicates_find_planted_copies(spark):
     assert all(j >= 0.8 for j in got.values())
 
 
+def test_equal_programs_are_compared_once(spark):
+    text_of = " ".join(f"w{i}" for i in range(200))
+    files = spark.range(1000).select(F.format_string("p%04d", "id").alias("program"), F.lit("a.ts").alias("path"), F.lit(text_of).alias("content"))
+    files = files.union(spark.createDataFrame([("q", "a.ts", text_of + " more"), ("r", "a.ts", "something else with quite other words")],
+                                              "program string, path string, content string"))
+    classes, links = text.duplicate_classes(files)
+    assert classes.select("twin").distinct().count() == 3 and links.count() == 1
+    pairs = text.near_duplicate_programs(files)
+    assert pairs.distinct().count() == 1000 * 999 // 2 + 1000
+    assert pairs.where("program_a >= program_b OR program_b = 'r'").count() == 0
+
+
+def test_fork_families_equal_a_count_of_all_pairs(spark):
+    rng = np.random.default_rng(3)
+    bases = [[f"{b}{i}" for i in range(60)] for b in "abcd"]
+    forks = [(2, 1), (3, 2), (4, 99), (5, 99), (6, None), (7, 7)]
+    files, words = [], {}
+    for n in range(40):
+        repository, own = int(rng.integers(1, 9)), list(bases[rng.integers(0, 4)])
+        if rng.random() < 0.5:
+            own[-1] = f"changed{rng.integers(0, 3)}"
+        files += [(repository, f"d{n}/cdk.json", "{}", 1), (repository, f"d{n}/x.ts", " ".join(own), 1)]
+        words[repository, n] = {tuple(own[i:i + 5]) for i in range(56)}
+    family = {1: "a", 2: "a", 3: "a", 4: "b", 5: "b"}
+    pairs, members = {"fork": 0, "copy": 0}, {"fork": set(), "copy": set()}
+    for p in words:
+        for q in words:
+            if p < q and len(words[p] & words[q]) >= 0.8 * len(words[p] | words[q]):
+                kind = "fork" if p[0] != q[0] and family.get(p[0], p[0]) == family.get(q[0], q[0]) else "copy"
+                pairs[kind] += 1
+                members[kind] |= {p, q}
+    found = text.fork_family_duplicates(
+        spark.createDataFrame(files, "repository long, path string, content string, crawled_at int"),
+        spark.createDataFrame([(r, "url", p) for r, p in forks], "repository long, url string, parent long")).collect()
+    assert {r.relation: (r.n_pairs, r.n_programs) for r in found} == {k: (pairs[k], len(members[k])) for k in pairs}
+
+
 def test_components_match_union_find(spark):
     edges = read_table(spark, data_dir("sf0.01"), "dependency_edges")
     rows = edges.select("program", "src", "dst").collect()
