@@ -297,7 +297,7 @@ def runtime_name(solution: Column, runtime: Column) -> Column:
 def runtime_counts(programs: DataFrame) -> DataFrame:
     """Program rows per (solution, normalised runtime name)."""
     return (programs.select(null_if_missing("solution").alias("solution"),
-                            runtime_name(F.col("solution"), F.col("runtime")).alias("runtime_name"))
+                            runtime_name(F.col("solution"), null_if_missing("runtime")).alias("runtime_name"))
             .groupBy("solution", "runtime_name").agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -482,7 +482,7 @@ SELECT solution, NULL, CAST(count(*) AS BIGINT) FROM p WHERE bad GROUP BY soluti
 RUNTIME_COUNTS_SQL = f"""
 SELECT solution, runtime_name, CAST(count(*) AS BIGINT) AS n FROM (
   SELECT {sq.null_if_missing('solution')} AS solution,
-         CASE WHEN runtime IS NULL OR trim(runtime) = '' THEN NULL
+         CASE WHEN {sq.missing('runtime')} OR trim(runtime) = '' THEN NULL
               WHEN solution = 'Pulumi' THEN
                 CASE WHEN regexp_matches(runtime, '''name''\\s*:\\s*''[^'']*''')
                      THEN lower(regexp_extract(runtime, '''name''\\s*:\\s*''([^'']*)''', 1))

@@ -60,13 +60,11 @@ def _run(stream: DataFrame, mode: str, sink: Callable[[DataFrame, int], None], c
 def upsert(table: KeyedTable, keys: list[str]) -> Callable[[DataFrame, int], None]:
     """foreachBatch sink: rows of the batch replace the table's rows with equal keys."""
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        current = table.read(before=batch_id)
-        merged = batch if current is None else current.join(
+    def merged(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+        return batch if current is None else current.join(
             batch.select(*keys), keys, "left_anti").unionByName(batch)
-        table.commit(merged, batch_id)
 
-    return sink
+    return lambda batch, batch_id: table.merge(batch, batch_id, merged)
 
 
 # ---------------------------------------------------------------- latest file contents
@@ -81,7 +79,7 @@ def source_file_stream_ingest(spark: SparkSession, folder: str, out: str | None
     version count; updated paths are upserted into the keyed table.
     """
     base = output_dir(spark, "source_file_stream_ingest", out)
-    table = KeyedTable(spark, f"{base}/table")
+    table = KeyedTable(spark, f"{base}/table", ["repository", "path"])
     files = read_stream(spark, folder, "source_files", SOURCE_FILES, files_per_batch)
     versions = files.withColumn("h", F.sha2("content", 256)).dropDuplicates(
         ["repository", "path", "crawled_at", "h"])
@@ -112,7 +110,8 @@ def change_stream_quarterly(spark: SparkSession, folder: str, out: str | None =
     add those up, so distinct programs need no distinct-count state.
     """
     base = output_dir(spark, "change_stream_quarterly", out)
-    table = KeyedTable(spark, f"{base}/table")
+    keys = ["quarter_start", "action", "program"]
+    table = KeyedTable(spark, f"{base}/table", keys)
     changes = read_stream(spark, folder, "program_changes", PROGRAM_CHANGES, files_per_batch)
     late = (F.unix_micros(ntz_as_utc("received_at")) - F.unix_micros(ntz_as_utc("committed_at"))
             > F.lit(late_days * 86_400_000_000))
@@ -121,7 +120,6 @@ def change_stream_quarterly(spark: SparkSession, folder: str, out: str | None =
                       "action", "program", late.alias("late"))
               .groupBy("quarter_start", "action", "program")
               .agg(F.count(F.lit(1)).alias("n"), F.count_if("late").alias("n_late")))
-    keys = ["quarter_start", "action", "program"]
     _run(counts, "update", upsert(table, keys), f"{base}/checkpoint")
     per_program = table.read()
     if per_program is None:
@@ -158,13 +156,10 @@ def upsert_repository_snapshot(spark: SparkSession, folder: str, out: str | None
                                files_per_batch: int | None = None) -> DataFrame:
     """Merge every crawl batch of repository rows into the keyed snapshot table."""
     base = output_dir(spark, "upsert_repository_snapshot", out)
-    table = KeyedTable(spark, f"{base}/table")
+    table = KeyedTable(spark, f"{base}/table", ["ID"])
     rows = read_stream(spark, folder, "repositories", REPOSITORIES, files_per_batch)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        table.commit(merge_snapshot(table.read(before=batch_id), batch), batch_id)
-
-    _run(rows, "append", sink, f"{base}/checkpoint")
+    _run(rows, "append", lambda batch, batch_id: table.merge(batch, batch_id, merge_snapshot), f"{base}/checkpoint")
     result = table.read()
     if result is None:
         return spark.createDataFrame([], ", ".join(

@@ -1,20 +1,26 @@
-"""A keyed Parquet table that streaming batches replace version by version.
+"""A keyed Parquet table of which a streaming batch rewrites only the partitions it touches.
 
-Each micro-batch writes a complete new version into its own folder, named by
-the batch id, and only then records a commit marker.  A batch that is re-run
-after a failure overwrites its own unfinished version, so replays neither lose
-nor duplicate rows, and readers only ever see committed versions.
+Rows are dealt into partitions by a hash of their key.  A batch writes the partitions that hold
+its keys into a folder of its own, named by the batch id, and then a commit file that lists, for
+every partition, the batch that last wrote it.  A batch that is run again after a failure
+overwrites its own folder, so replays neither lose nor duplicate rows, and readers only ever see
+committed partitions.  Choose ``parts`` so that one partition is quick to rewrite; it is fixed
+for the life of a table.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], parts: int = 32):
+        self.spark, self.path, self.parts = spark, path.rstrip("/"), parts
+        self.part = F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         root = self._Path(self.path)
@@ -32,16 +38,36 @@ class KeyedTable:
             return []
         return sorted(int(s.getPath().getName()) for s in self._fs.listStatus(commits))
 
-    def latest_version(self, before: int | None = None) -> int | None:
+    def written_by(self, before: int | None = None) -> dict[int, int]:
+        """For each partition the version that last wrote it (older than ``before`` when given)."""
         versions = [v for v in self.committed_versions() if before is None or v < before]
-        return versions[-1] if versions else None
+        if not versions:
+            return {}
+        stream = self._fs.open(self._marker(versions[-1]))
+        try:
+            return {int(part): version for part, version in json.loads(stream.readUTF()).items()}
+        finally:
+            stream.close()
+
+    def read(self, before: int | None = None, parts: list[int] | None = None) -> DataFrame | None:
+        """The committed rows, of some partitions when given; None if there are none."""
+        folders = [f"{self._version_dir(version)}/part={part}" for part, version in self.written_by(before).items()
+                   if parts is None or part in parts]
+        return self.spark.read.parquet(*folders) if folders else None
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The newest committed version (older than ``before`` when given)."""
-        v = self.latest_version(before)
-        return None if v is None else self.spark.read.parquet(self._version_dir(v))
+    def merge(self, batch: DataFrame, version: int, merged: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
+        """Replace the partitions of the batch's keys by ``merged(their rows, batch)`` and commit.
 
-    def commit(self, df: DataFrame, version: int) -> None:
-        """Write ``df`` as ``version`` and mark it committed."""
-        df.write.mode("overwrite").parquet(self._version_dir(version))
-        self._fs.create(self._marker(version), True).close()
+        The batch is written down first, so its stream is evaluated once.
+        """
+        arrived = f"{self.path}/_arrived/{version:012d}"
+        batch.write.mode("overwrite").parquet(arrived)
+        batch = self.spark.read.schema(batch.schema).parquet(arrived)
+        touched = [r.part for r in batch.select(self.part.alias("part")).distinct().collect()]
+        if touched:
+            rows = merged(self.read(version, touched), batch)
+            (rows.withColumn("part", self.part).hint("rebalance", "part").write.mode("overwrite")
+             .partitionBy("part").parquet(self._version_dir(version)))
+        stream = self._fs.create(self._marker(version), True)
+        stream.writeUTF(json.dumps(self.written_by(version) | dict.fromkeys(touched, version)))
+        stream.close()

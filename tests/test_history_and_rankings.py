@@ -9,7 +9,7 @@ import pytest
 
 from stackmine.functions.search import shared_stems, words_in
 from stackmine.operators.ranks import ranking_quality
-from stackmine.plans import changes, graphs
+from stackmine.plans import changes, curation, graphs
 
 
 def test_inventory_follows_additions_and_removals(spark):
@@ -67,3 +67,9 @@ def test_many_words_are_found_like_one_by_one(spark):
     rows = spark.createDataFrame([(t,) for t in texts], "t string")
     for r in rows.select("t", words_in("t", words).alias("found"), words_in("t", []).alias("none")).collect():
         assert sorted(r.found) == [w for w in words if w in (r.t or "")] and r.none == []
+
+
+def test_missing_runtimes_have_no_name(spark):
+    rows = [("Pulumi", r) for r in ("NA", "None", None, "  ", "NodeJS ")] + [("AWS CDK", r) for r in ("nan", "Python app.py")]
+    found = curation.runtime_counts(spark.createDataFrame(rows, "solution string, runtime string")).collect()
+    assert {tuple(r) for r in found} == {("Pulumi", None, 4), ("Pulumi", "nodejs", 1), ("AWS CDK", None, 1), ("AWS CDK", "python", 1)}

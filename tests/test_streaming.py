@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from stackmine.streaming import jobs
+from stackmine.streaming.keyed_table import KeyedTable
 from tests.conftest import assert_same, data_dir, duck, norm_rows
 
 
@@ -66,3 +67,18 @@ def test_snapshot_merge_is_order_free_and_idempotent(spark):
         results.append(norm_rows(current.collect()))
     assert results[0] == results[1] == results[2]
     assert len(results[0]) == len({r.ID for r in rows})
+
+
+def test_a_batch_rewrites_only_the_partitions_of_its_keys(spark, scratch):
+    table = KeyedTable(spark, os.path.join(scratch, "t"), ["k"], parts=8)
+    upsert = jobs.upsert(table, ["k"])
+    assert table.read() is None
+    upsert(spark.createDataFrame([(f"k{i}", 0) for i in range(100)], "k string, v int"), 0)
+    before = table.written_by()
+    for _ in range(2):  # the batch runs again, as after a failure
+        upsert(spark.createDataFrame([("k5", 1)], "k string, v int"), 1)
+    after = table.written_by()
+    assert len(before) == 8 and sorted(after.values()) == [0] * 7 + [1]
+    assert {(r.k, r.v) for r in table.read().collect()} == {(f"k{i}", int(i == 5)) for i in range(100)}
+    upsert(spark.createDataFrame([], "k string, v int"), 2)
+    assert table.written_by() == after and table.read().count() == 100
