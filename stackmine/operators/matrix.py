@@ -18,13 +18,11 @@ def pair_counts(df: DataFrame, row: str, col: str, name: str = "n") -> DataFrame
 def filled_matrix(counts: DataFrame, row: str, col: str, name: str = "n") -> DataFrame:
     """Every observed row label times every observed column label, 0 where empty.
 
-    The column labels are gathered into one row, which an equi-join on a flag that
-    always holds gives to every row label; ``explode`` then makes the cells.
+    The column labels are gathered into one value, a scalar subquery; ``explode`` then
+    makes the cells of every row label.
     """
-    labels = counts.agg(F.sort_array(F.collect_set(col)).alias("_labels"),
-                        (F.count(F.lit(1)) >= 0).alias("_all"))
-    rows = counts.select(row).distinct().withColumn("_all", F.crc32(F.col(row).cast("string")) >= 0)
-    grid = rows.join(labels, "_all").select(row, F.explode("_labels").alias(col))
+    labels = counts.agg(F.sort_array(F.collect_set(col))).scalar()
+    grid = counts.select(row).distinct().select(row, F.explode(labels).alias(col))
     return (grid.join(counts, [row, col], "left")
             .select(row, col, F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name)))
 
