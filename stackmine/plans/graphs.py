@@ -12,6 +12,7 @@ from stackmine.functions import sqltext as sq
 from stackmine.functions.lists import nonempty_list_flag
 from stackmine.functions.missing import null_if_missing
 from stackmine.operators.common import scalar_row
+from stackmine.operators.designs import design_keys
 from stackmine.session import ensure_checkpoint_dir
 from stackmine.sources.tables import read_table
 
@@ -188,6 +189,24 @@ def graph_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
         "program", "node", F.col("label").alias("component"), "component_size")
 
 
+def recurring_architectures(spark: SparkSession, edges: DataFrame, programs: DataFrame) -> DataFrame:
+    """Programs whose resource graphs have the same design, whatever the names or the tool.
+
+    Two programs share a design when their resources can be paired so that all types and all
+    directed edges agree.  A design that only one program has also gives a row.
+    """
+    links = distinct_edges(edges).withColumnRenamed("program", "graph").checkpoint()
+    nodes = (node_types(edges).withColumnRenamed("program", "graph").join(
+        links.select("graph", F.explode(F.array("src", "dst")).alias("node")).distinct(), ["graph", "node"]).checkpoint())
+    designs = design_keys(spark, nodes, links, graph_components)
+    solutions = programs.select(F.col("ID").alias("graph"), null_if_missing("solution").alias("solution")).groupBy(
+        "graph").agg(F.min("solution").alias("solution"))
+    return (designs.join(solutions, "graph", "left").groupBy("n_nodes", "n_edges", "design")
+            .agg(F.min("graph").alias("architecture"), F.count(F.lit(1)).alias("n_programs"),
+                 F.array_sort(F.collect_set("solution")).alias("solutions"))
+            .select("architecture", "n_nodes", "n_edges", "n_programs", "solutions"))
+
+
 def graph_feature_clusters(features: DataFrame, k: int = 6, seed: int = 11) -> DataFrame:
     """k-means clusters of programs over standardised graph features."""
     cols = ["n_nodes", "n_edges", "max_out_degree", "max_in_degree", "mean_degree", "n_kinds"]
@@ -221,6 +240,11 @@ def graph_structure_by_solution_job(spark: SparkSession, folder: str) -> DataFra
     return graph_structure_by_solution(spark, _edges(spark, folder), read_table(spark, folder, "programs"))
 
 
+def recurring_architectures_job(spark: SparkSession, folder: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return recurring_architectures(spark, _edges(spark, folder), read_table(spark, folder, "programs"))
+
+
 def two_hop_motifs_job(spark: SparkSession, folder: str) -> DataFrame:
     return two_hop_motifs(_edges(spark, folder))
 

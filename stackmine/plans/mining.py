@@ -264,6 +264,31 @@ def corpus_coverage_gaps(baskets: DataFrame, aliases: DataFrame) -> DataFrame:
                     F.try_divide(n.cast("double"), size).alias("share")))
 
 
+def missing_companions(baskets: DataFrame) -> DataFrame:
+    """Resource types that a program lacks although tested programs with the same resources
+    mostly have them.
+
+    One type calls for another when at least 2% of the tested programs hold both, and at least
+    half of those that hold the first.  ``companion`` is the program's type that calls for the
+    missing one with the greatest confidence.
+    """
+    tested = baskets.where("tested")
+    n = scalar_row(tested.agg(F.count(F.lit(1)).alias("n"))).get("n", 0)
+    sizes = _items(tested, "program").groupBy(F.col("resource_type").alias("companion")).agg(F.count(F.lit(1)).alias("n_a"))
+    pairs = _pairs(tested).groupBy("type_a", "type_b").agg(F.count(F.lit(1)).alias("n_both")).where(
+        F.col("n_both") * 50 >= n)
+    both_ways = F.explode(F.array(F.struct(F.col("type_a").alias("companion"), F.col("type_b").alias("missing_type")),
+                                  F.struct(F.col("type_b").alias("companion"), F.col("type_a").alias("missing_type"))))
+    rules = (pairs.select("n_both", both_ways.alias("r")).select("n_both", "r.*").join(sizes, "companion")
+             .where(F.col("n_both") * 2 >= F.col("n_a"))
+             .select("companion", "missing_type", (F.col("n_both") / F.col("n_a")).alias("confidence")))
+    held = baskets.select("program", "tested", "basket", F.explode("basket").alias("companion"))
+    best = F.min(F.struct((-F.col("confidence")).alias("least"), "companion", "confidence")).alias("best")
+    return (held.join(rules, "companion").where(~F.array_contains("basket", F.col("missing_type")))
+            .groupBy("program", "missing_type", "tested").agg(best)
+            .select("program", "missing_type", "best.companion", "best.confidence", "tested"))
+
+
 def resource_type_trend_by_quarter(baskets: DataFrame, repositories: DataFrame) -> DataFrame:
     """Share of baskets holding each resource type, by the creation quarter of the
     program's repository (repositories deduplicated by latest ``updated`` text).
@@ -350,6 +375,10 @@ def corpus_coverage_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
     return corpus_coverage_gaps(_baskets(spark, folder), read_table(spark, folder, "resource_aliases"))
 
 
+def missing_companions_job(spark: SparkSession, folder: str) -> DataFrame:
+    return missing_companions(_baskets(spark, folder))
+
+
 def approx_distinct_resource_types_job(spark: SparkSession, folder: str) -> DataFrame:
     return approx_distinct_resource_types(_baskets(spark, folder))
 
@@ -452,6 +481,20 @@ SELECT a.solution, a.language, a.resource_type,
             THEN count(b.program) FILTER (WHERE list_contains(b.basket, a.resource_type)) / count(b.program) END AS share
 FROM a LEFT JOIN baskets b ON a.solution = b.solution AND a.language = b.language GROUP BY ALL"""
 
+MISSING_COMPANIONS_SQL = f"""
+WITH {sq.BASKETS}, {_ITEMS},
+t AS (SELECT * FROM items WHERE tested),
+sizes AS (SELECT resource_type, count(*) AS n FROM t GROUP BY 1),
+rules AS (SELECT a.resource_type AS companion, b.resource_type AS missing_type, count(*) / any_value(s.n) AS confidence
+          FROM t a JOIN t b ON a.program = b.program AND a.resource_type <> b.resource_type
+          JOIN sizes s ON s.resource_type = a.resource_type GROUP BY a.resource_type, b.resource_type
+          HAVING count(*) >= (SELECT ceil(0.02 * count(*)) FROM baskets WHERE tested)),
+lacking AS (SELECT b.program, r.missing_type, r.companion, r.confidence, b.tested,
+                   row_number() OVER (PARTITION BY b.program, r.missing_type ORDER BY r.confidence DESC, r.companion) AS rn
+            FROM baskets b JOIN rules r ON list_contains(b.basket, r.companion) AND NOT list_contains(b.basket, r.missing_type)
+            WHERE r.confidence >= 0.5)
+SELECT program, missing_type, companion, confidence, tested FROM lacking WHERE rn = 1"""
+
 CROSS_SOLUTION_RESOURCE_TYPES_SQL = f"""
 WITH {sq.BASKETS}, {_ITEMS}
 SELECT resource_type, list_sort(list(DISTINCT solution)) AS solutions,

@@ -14,6 +14,7 @@ from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType, St
 
 from stackmine.functions.missing import null_if_missing
 from stackmine.sources.schemas import RAW_SCHEMAS
+from stackmine.sources.sinks import output_dir, write_table
 
 _OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"',
             "mode": "PERMISSIVE"}
@@ -79,3 +80,15 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 def csv_to_parquet(spark: SparkSession, path: str, table: str, out: str) -> None:
     """Convert a metadata CSV file to Parquet once, so later scans split and prune."""
     read_metadata_csv(spark, path, table).write.mode("errorifexists").parquet(out)
+
+
+def import_metadata(spark: SparkSession, folder: str, out: str | None = None) -> dict[str, DataFrame]:
+    """Load ``<table>.csv`` of every metadata table from ``folder`` and write it as a table.
+
+    Each may be one file or a folder of files, which are read in parallel.  Text keeps its
+    white space, quotes and line breaks; only missing tokens become null.
+    """
+    base = output_dir(spark, "import_metadata", out)
+    return {table: spark.read.schema(schema).parquet(
+        write_table(read_metadata_csv(spark, f"{folder.rstrip('/')}/{table}.csv", table), f"{base}/{table}.parquet"))
+        for table, schema in RAW_SCHEMAS.items()}
