@@ -79,14 +79,18 @@ def shingle_sets(texts: list[str]) -> list[np.ndarray]:
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """HASHES minima of each non-empty set, cut to 16 bits."""
+    """HASHES minima of each non-empty set, cut to one byte.
+
+    Every class is shipped once for each order, so short signatures matter.  Unequal minima share
+    a byte once in 256 times, which adds candidates for the exact comparison.
+    """
     data = np.concatenate(sets)
     starts = np.cumsum([0, *map(len, sets[:-1])])
     short = (data >> np.uint64(32)).astype(np.uint32)
     out = np.empty((len(sets), HASHES), np.uint32)
     for i, (salt, factor) in enumerate(MULTIPLIERS.T):
         out[:, i] = np.minimum.reduceat((short ^ salt) * factor, starts)
-    return (out ^ out >> np.uint32(16)).astype(np.uint16)
+    return (out ^ out >> np.uint32(16)).astype(np.uint8)
 
 
 @arrow_udf(StructType().add("n_shingles", LongType()).add("set_key", LongType()).add("signature", BinaryType()))
@@ -97,7 +101,7 @@ def describe(texts: pa.Array) -> pa.Array:
         sets = shingle_sets(part)
         sizes += map(len, sets)
         filled = [s for s in sets if len(s)]
-        rows = iter(signatures(filled).astype(">u2") if filled else ())
+        rows = iter(signatures(filled) if filled else ())
         for s in sets:
             keys.append(int(mix(mix(s).sum(keepdims=True) + np.uint64(len(s))).view(np.int64)[0]) if len(s) else None)
             found.append(next(rows).tobytes() if len(s) else None)
@@ -150,7 +154,7 @@ def likely_pairs(batches: Iterator[pa.RecordBatch], percent: int,
         if not batch.num_rows:
             continue
         rows = pa.Table.from_batches([*kept, batch]).combine_chunks()
-        order = np.frombuffer(b"".join(rows["order"].to_pylist()), np.uint16).reshape(-1, HASHES)
+        order = np.frombuffer(b"".join(rows["order"].to_pylist()), np.uint8).reshape(-1, HASHES)
         trees, sizes, components = (rows[c].to_numpy() for c in ("tree", "n_shingles", "component"))
         # The first row of each run of rows that belong to one component.
         opens = np.concatenate([[True], components[1:] != components[:-1]])
@@ -228,8 +232,8 @@ def linked_components(batches: Iterator[pa.RecordBatch], percent: int) -> Iterat
 def in_orders(classes: DataFrame) -> DataFrame:
     """Each class (set_key, signature, ...) once for each order, with its hashes in that order."""
     return (classes.select(F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "*")
-            .withColumn("order", F.concat(F.expr(f"substring(signature, tree * {2 * SHIFT} + 1)"),
-                                          F.expr(f"substring(signature, 1, tree * {2 * SHIFT})"))).drop("signature"))
+            .withColumn("order", F.concat(F.expr(f"substring(signature, tree * {SHIFT} + 1)"),
+                                          F.expr(f"substring(signature, 1, tree * {SHIFT})"))).drop("signature"))
 
 
 def search(rows: DataFrame, step, percent: int, schema: str) -> DataFrame:
