@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stackmine.functions import sqltext as sq
 from stackmine.functions.lists import nonempty_list_flag
 from stackmine.functions.missing import null_if_missing
-from stackmine.operators.common import scalar_row
+from stackmine.operators.common import keyed, scalar_row
 from stackmine.operators.designs import design_keys
 from stackmine.session import ensure_checkpoint_dir
 from stackmine.sources.tables import read_table
@@ -65,7 +65,7 @@ def program_motifs(edges: DataFrame) -> DataFrame:
     hub with d in- and out-edges costs at most types² rows, not d² paths.
     """
     e = distinct_edges(edges)
-    types = node_types(edges)
+    types = keyed(node_types(edges))
     tx = types.select("program", F.col("node").alias("src"), F.col("type").alias("tx"))
     tz = types.select("program", F.col("node").alias("dst"), F.col("type").alias("tz"))
     ty = types.select("program", F.col("node").alias("y"), F.col("type").alias("ty"))
@@ -73,11 +73,11 @@ def program_motifs(edges: DataFrame) -> DataFrame:
            .groupBy("program", F.col("dst").alias("y"), "tx").agg(F.count(F.lit(1)).alias("cin")))
     outs = (e.join(tz, ["program", "dst"]).where(F.col("tz").isNotNull())
             .groupBy("program", F.col("src").alias("y"), "tz").agg(F.count(F.lit(1)).alias("cout")))
-    through = (ins.join(outs, ["program", "y"]).join(ty, ["program", "y"])
+    through = (ins.join(keyed(outs), ["program", "y"]).join(ty, ["program", "y"])
                .where(F.col("ty").isNotNull())
                .select("program", "tx", "ty", "tz", (F.col("cin") * F.col("cout")).alias("n")))
     back = e.select("program", F.col("dst").alias("src"), F.col("src").alias("dst"))
-    cycles = e.join(back, ["program", "src", "dst"]).select(
+    cycles = e.join(keyed(back), ["program", "src", "dst"]).select(
         "program", F.col("src").alias("x"), F.col("dst").alias("y"))
     cyc = (cycles.join(tx.withColumnRenamed("src", "x"), ["program", "x"])
            .join(ty, ["program", "y"])

@@ -3,6 +3,9 @@ plain-Python references on the test tables and on planted data."""
 
 from __future__ import annotations
 
+import inspect
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -203,3 +206,19 @@ def test_file_shingles_match_concatenated_text(spark):
     want_sizes = {p: len({" ".join(t[i:i + 5]) for i in range(len(t) - 4)})
                   for p, t in by_prog.items() if len(t) >= 5}
     assert {p: len(s) for p, s in got.items()} == want_sizes
+
+
+@pytest.mark.parametrize("job", [
+    "two_hop_motifs",
+])
+def test_graph_tables_are_dealt_by_program(spark, job):
+    edges = spark.createDataFrame([(f"p{i % 3}", f"a{i}", f"a{i + 3}", "vm", "disk", "ref") for i in range(12)],
+                                  "program string, src string, dst string, src_type string, dst_type string, kind string")
+    programs = spark.createDataFrame([("p0", "CDKTF", "go", "[]"), ("p1", "Pulumi", "go", "['a.go']")],
+                                     "ID string, solution string, language string, testing string")
+    given = {"spark": spark, "edges": edges, "programs": programs}
+    build = getattr(graphs, job)
+    found = build(*[given[name] for name in inspect.signature(build).parameters])
+    assert found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"BroadcastHashJoin \[(program|graph)", plan)
