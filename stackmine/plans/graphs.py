@@ -104,9 +104,9 @@ def cross_solution_motifs(edges: DataFrame, programs: DataFrame) -> DataFrame:
     solution = null_if_missing("solution")
     owners = (programs.select(F.col("ID").alias("program"), solution.alias("solution"))
               .where(F.col("solution").isNotNull()).distinct()
-              .join(distinct_edges(edges).select("program").distinct(), "program"))
+              .join(keyed(distinct_edges(edges).select("program").distinct()), "program"))
     sizes = owners.groupBy("solution").agg(F.count(F.lit(1)).alias("size"))
-    found = (program_motifs(edges).join(owners, "program")
+    found = (program_motifs(edges).join(keyed(owners), "program")
              .groupBy("type_x", "type_y", "type_z", "solution").agg(F.count(F.lit(1)).alias("n")))
     return (found.join(sizes, "solution").groupBy("type_x", "type_y", "type_z")
             .agg(F.array_sort(F.collect_set("solution")).alias("solutions"),
