@@ -118,7 +118,7 @@ def cross_solution_motifs(edges: DataFrame, programs: DataFrame) -> DataFrame:
 def graph_programs(edges: DataFrame, programs: DataFrame, *columns: F.Column) -> DataFrame:
     """Distinct ``(program, *columns)`` of the programs that have an edge between two resources."""
     return programs.select(F.col("ID").alias("program"), *columns).distinct().join(
-        distinct_edges(edges).select("program").distinct(), "program", "left_semi")
+        keyed(distinct_edges(edges).select("program").distinct()), "program", "left_semi")
 
 
 def production_fingerprint(edges: DataFrame, programs: DataFrame) -> DataFrame:
@@ -131,7 +131,7 @@ def production_fingerprint(edges: DataFrame, programs: DataFrame) -> DataFrame:
     cohort = graph_programs(edges, programs, nonempty_list_flag("testing").alias("tested"))
     sizes = scalar_row(cohort.agg(F.count_if("tested").alias("t"), F.count_if(~F.col("tested")).alias("u")))
     t, u = F.lit(float(sizes["t"])), F.lit(float(sizes["u"]))
-    counts = program_motifs(edges).join(cohort, "program").groupBy("type_x", "type_y", "type_z").agg(
+    counts = program_motifs(edges).join(keyed(cohort), "program").groupBy("type_x", "type_y", "type_z").agg(
         F.count_if("tested").alias("n_tested"), F.count_if(~F.col("tested")).alias("n_untested"))
     a, c = F.col("n_tested").cast("double"), F.col("n_untested").cast("double")
     spread = a * (u - c) - (t - a) * c

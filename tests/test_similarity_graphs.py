@@ -210,6 +210,7 @@ def test_file_shingles_match_concatenated_text(spark):
 
 @pytest.mark.parametrize("job", [
     "two_hop_motifs",
+    "production_fingerprint",
     "cross_solution_motifs",
 ])
 def test_graph_tables_are_dealt_by_program(spark, job):
