@@ -171,21 +171,21 @@ def graph_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     labels = (_endpoints(edges).distinct().withColumn("label", F.col("node")).checkpoint())
     changed = 1
     while changed:
-        nb = und.join(labels.select("program", F.col("node").alias("b"), F.col("label").alias("l")),
+        nb = und.join(keyed(labels).select("program", F.col("node").alias("b"), F.col("label").alias("l")),
                       ["program", "b"]).groupBy("program", F.col("a").alias("node")).agg(
             F.min("l").alias("nl"))
-        step = labels.join(nb, ["program", "node"], "left").select(
+        step = labels.join(keyed(nb), ["program", "node"], "left").select(
             "program", "node", "label",
             F.least("label", F.coalesce("nl", F.col("label"))).alias("new"))
         jump = step.alias("s").join(
-            labels.select("program", F.col("node").alias("new"), F.col("label").alias("jl")),
+            keyed(labels).select("program", F.col("node").alias("new"), F.col("label").alias("jl")),
             ["program", "new"], "left").select(
             "program", "node", "label", F.least("new", F.coalesce("jl", F.col("new"))).alias("new"))
         jump = jump.checkpoint()
         changed = jump.where(F.col("new") != F.col("label")).limit(1).count()
         labels = jump.select("program", "node", F.col("new").alias("label"))
     sizes = labels.groupBy("program", "label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, ["program", "label"]).select(
+    return labels.join(keyed(sizes), ["program", "label"]).select(
         "program", "node", F.col("label").alias("component"), "component_size")
 
 
