@@ -34,8 +34,8 @@ def graph_features(edges: DataFrame) -> DataFrame:
     n_edges = e.groupBy("program").agg(F.count(F.lit(1)).alias("n_edges"))
     kinds = edges.where(F.col("src") != F.col("dst")).groupBy("program").agg(
         F.count_distinct("kind").alias("n_kinds"))
-    return (nodes.join(n_edges, "program").join(out_deg, "program").join(in_deg, "program")
-            .join(kinds, "program")
+    return (nodes.join(keyed(n_edges), "program").join(keyed(out_deg), "program").join(keyed(in_deg), "program")
+            .join(keyed(kinds), "program")
             .select("program", "n_nodes", "n_edges", F.col("max_out_degree").cast("bigint"),
                     F.col("max_in_degree").cast("bigint"),
                     (F.lit(2.0) * F.col("n_edges") / F.col("n_nodes")).alias("mean_degree"),
@@ -148,7 +148,7 @@ def graph_structure_by_solution(spark: SparkSession, edges: DataFrame, programs:
     named = graph_programs(edges, programs, null_if_missing("solution").alias("solution"),
                            null_if_missing("language").alias("language"))
     parts = graph_components(spark, edges).groupBy("program").agg(F.count_distinct("component").alias("parts"))
-    return (graph_features(edges).join(named, "program").join(parts, "program").groupBy("solution", "language").agg(
+    return (graph_features(edges).join(keyed(named), "program").join(keyed(parts), "program").groupBy("solution", "language").agg(
         F.count(F.lit(1)).alias("n_programs"), F.median("n_nodes").alias("median_nodes"),
         F.median("n_edges").alias("median_edges"), F.avg("mean_degree").alias("mean_degree"),
         F.avg("parts").alias("mean_components")))
