@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stackmine.operators.common import keyed
 from stackmine.session import ensure_checkpoint_dir
 
 COLOUR = ["h1", "h2"]
@@ -111,10 +112,10 @@ def stable_colours(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     colours = nodes.select("graph", "node", *_hashes(F.col("type").isNull(), F.col("type"))).checkpoint()
     before, now = -1, 0
     while before < now:
-        near = (ends.join(colours.withColumnRenamed("node", "other"), ["graph", "other"])
+        near = (ends.join(keyed(colours).withColumnRenamed("node", "other"), ["graph", "other"])
                 .groupBy("graph", "node", "out", *COLOUR).agg(F.count(F.lit(1)).alias("n"))
                 .groupBy("graph", "node").agg(*_hashed_set(F.col("out"), F.col("h1"), F.col("h2"), F.col("n"))))
-        colours = colours.join(near, ["graph", "node"]).select(
+        colours = colours.join(keyed(near), ["graph", "node"]).select(
             "graph", "node", *_hashes(F.col("h1"), F.col("h2"), F.col("s1"), F.col("s2"))).checkpoint()
         before, now = now, colours.select("graph", *COLOUR).distinct().count()
     return colours
@@ -131,24 +132,24 @@ def design_keys(spark: SparkSession, nodes: DataFrame, edges: DataFrame, compone
     ensure_checkpoint_dir(spark)
     colours = stable_colours(nodes, edges)
     cells = colours.groupBy("graph", *COLOUR).agg(F.count(F.lit(1)).alias("size"))
-    sized = colours.join(cells, ["graph", *COLOUR]).select(
+    sized = colours.join(keyed(cells), ["graph", *COLOUR]).select(
         "graph", "node", "size", F.concat_ws(":", *COLOUR).alias("colour"))
-    end = lambda side: sized.select("graph", F.col("node").alias(side), F.col("size").alias(f"{side}_size"),
+    end = lambda side: keyed(sized).select("graph", F.col("node").alias(side), F.col("size").alias(f"{side}_size"),
                                     F.col("colour").alias(f"{side}_type"))
     coloured = edges.join(end("src"), ["graph", "src"]).join(end("dst"), ["graph", "dst"])
     pair = ["graph", "src_type", "dst_type"]
     same = (F.col("src_type") == F.col("dst_type")).cast("int")
     partly = coloured.groupBy(*pair, "src_size", "dst_size").agg(F.count(F.lit(1)).alias("n")).where(
         F.col("n") < F.col("src_size") * (F.col("dst_size") - same)).select(*pair)
-    open_ = coloured.join(partly, pair, "left_semi").select(
+    open_ = coloured.join(keyed(partly), pair, "left_semi").select(
         F.col("graph").alias("program"), "src", "dst", "src_type", "dst_type").checkpoint()
     parts = components(spark, open_).select("program", F.col("node").alias("src"), "component")
-    pieces = (open_.join(parts, ["program", "src"]).groupBy("program", "component")
+    pieces = (open_.join(keyed(parts), ["program", "src"]).groupBy("program", "component")
               .applyInPandas(_name_piece, "graph string, piece string")
               .groupBy("graph", "piece").agg(F.count(F.lit(1)).alias("n"))
               .groupBy("graph").agg(*_hashed_set(F.col("piece"), F.col("n"))))
     whole = cells.groupBy("graph").agg(F.sum("size").alias("n_nodes"), *[
         h.alias(c) for h, c in zip(_hashed_set(F.col("h1"), F.col("h2"), F.col("size")), COLOUR)])
     counts = edges.groupBy("graph").agg(F.count(F.lit(1)).alias("n_edges"))
-    return whole.join(counts, "graph").join(pieces, "graph", "left").select(
+    return whole.join(keyed(counts), "graph").join(keyed(pieces), "graph", "left").select(
         "graph", "n_nodes", "n_edges", F.concat_ws(":", *COLOUR, "s1", "s2").alias("design"))

@@ -197,11 +197,11 @@ def recurring_architectures(spark: SparkSession, edges: DataFrame, programs: Dat
     """
     links = distinct_edges(edges).withColumnRenamed("program", "graph").checkpoint()
     nodes = (node_types(edges).withColumnRenamed("program", "graph").join(
-        links.select("graph", F.explode(F.array("src", "dst")).alias("node")).distinct(), ["graph", "node"]).checkpoint())
+        keyed(links.select("graph", F.explode(F.array("src", "dst")).alias("node")).distinct()), ["graph", "node"]).checkpoint())
     designs = design_keys(spark, nodes, links, graph_components)
     solutions = programs.select(F.col("ID").alias("graph"), null_if_missing("solution").alias("solution")).groupBy(
         "graph").agg(F.min("solution").alias("solution"))
-    return (designs.join(solutions, "graph", "left").groupBy("n_nodes", "n_edges", "design")
+    return (designs.join(keyed(solutions), "graph", "left").groupBy("n_nodes", "n_edges", "design")
             .agg(F.min("graph").alias("architecture"), F.count(F.lit(1)).alias("n_programs"),
                  F.array_sort(F.collect_set("solution")).alias("solutions"))
             .select("architecture", "n_nodes", "n_edges", "n_programs", "solutions"))

@@ -210,6 +210,7 @@ def test_file_shingles_match_concatenated_text(spark):
 
 @pytest.mark.parametrize("job", [
     "two_hop_motifs",
+    "recurring_architectures",
     "graph_structure_by_solution",
     "graph_components",
     "production_fingerprint",
