@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stackmine.operators import cells
 from stackmine.operators.cells import cell_neighbours
+from stackmine.operators.nearest import exact_neighbours
 from stackmine.plans import embeddings, graphs, text
 from stackmine.sources.tables import read_table
 from tests.conftest import data_dir
@@ -227,3 +228,17 @@ def test_graph_tables_are_dealt_by_program(spark, job):
     assert found.collect()
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"BroadcastHashJoin \[(program|graph)", plan)
+
+
+def test_exact_neighbours_over_several_blocks(spark):
+    rng = np.random.default_rng(5)
+    mat = rng.standard_normal((300, 8)).astype(np.float32)
+    mat[200:230] = mat[7]
+    keys = np.array([f"v{i:03d}" for i in range(300)], dtype=object)
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in zip(keys, mat)], "name string, vector array<float>")
+    found = {(r["name"], r["rank"]): r.neighbour for r in exact_neighbours(table, "name", block_rows=70).collect()}
+    unit = mat / np.linalg.norm(mat.astype(float), axis=1, keepdims=True)
+    scores = np.round(unit @ unit.T, 12)
+    np.fill_diagonal(scores, -2)
+    wanted = {(keys[i], n + 1): keys[j] for i in range(300) for n, j in enumerate(np.lexsort((keys, -scores[i]))[:5])}
+    assert found == wanted
