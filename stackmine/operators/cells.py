@@ -36,6 +36,10 @@ class Cells:
 
     def nearest(self, vectors: np.ndarray) -> np.ndarray:
         """The cells that each vector probes, its own first."""
+        parts = [self._nearest(vectors[start:start + 1_024]) for start in range(0, len(vectors), 1_024)]
+        return np.concatenate(parts) if parts else np.zeros((0, self.probes), int)
+
+    def _nearest(self, vectors: np.ndarray) -> np.ndarray:
         scores = unit(vectors) @ self.centres.T
         near = np.argpartition(-scores, self.probes - 1, axis=1)[:, :self.probes]
         return np.take_along_axis(near, np.argsort(-np.take_along_axis(scores, near, 1), axis=1, kind="stable"), 1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import inspect
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -242,3 +243,15 @@ def test_exact_neighbours_over_several_blocks(spark):
     np.fill_diagonal(scores, -2)
     wanted = {(keys[i], n + 1): keys[j] for i in range(300) for n, j in enumerate(np.lexsort((keys, -scores[i]))[:5])}
     assert found == wanted
+
+
+def test_probing_many_cells_takes_little_memory():
+    rng = np.random.default_rng(2)
+    index = cells.Cells(cells.unit(rng.standard_normal((2_048, 16)).astype(np.float32)), 8)
+    vectors = rng.standard_normal((10_000, 16)).astype(np.float32)
+    tracemalloc.start()
+    near = index.nearest(vectors)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert near.shape == (10_000, 8) and (near[:, 0] == (vectors @ index.centres.T).argmax(axis=1)).mean() > 0.999
+    assert peak < 100e6, peak
