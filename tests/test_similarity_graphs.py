@@ -255,3 +255,12 @@ def test_probing_many_cells_takes_little_memory():
     tracemalloc.stop()
     assert near.shape == (10_000, 8) and (near[:, 0] == (vectors @ index.centres.T).argmax(axis=1)).mean() > 0.999
     assert peak < 100e6, peak
+
+
+def test_only_programs_with_a_shared_band_are_compared(spark, monkeypatch):
+    compared, block_pairs = [], text.block_pairs
+    monkeypatch.setattr(text, "block_pairs", lambda rows, *rest: compared.append(rows) or block_pairs(rows, *rest))
+    shingles = spark.createDataFrame([("a", list(range(200))), ("b", list(range(201))), ("c", list(range(1000, 1200)))],
+                                     "program string, shingles array<long>")
+    assert [(r.program_a, r.program_b) for r in text.similar_sets(shingles).collect()] == [("a", "b")]
+    assert {r.program for r in compared[0].collect()} == {"a", "b"}
