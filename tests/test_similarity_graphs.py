@@ -264,3 +264,19 @@ def test_only_programs_with_a_shared_band_are_compared(spark, monkeypatch):
                                      "program string, shingles array<long>")
     assert [(r.program_a, r.program_b) for r in text.similar_sets(shingles).collect()] == [("a", "b")]
     assert {r.program for r in compared[0].collect()} == {"a", "b"}
+
+
+def test_large_sets_are_dealt_over_bounded_rows(spark):
+    # Made-up sets on both sides of a power of two, so that a pair's programs have unequally many rows.
+    sizes = {"a": 3600, "b": 3900, "c": 3200, "d": 60, "e": 62, "f": 900}
+    rows = [(p, list(range(i, min(i + 500, n)))) for p, n in sizes.items() for i in range(0, n, 400)]
+    shingles = spark.createDataFrame(rows, "program string, shingles array<long>").withColumn(
+        "shingles", F.transform("shingles", lambda x: F.xxhash64(x)))
+    sets = text.shingle_sets(shingles, most=512).persist()
+    found = sets.groupBy("program").agg(F.count("*").alias("rows"), F.sum(F.size("shingles")).alias("n"),
+                                        F.max(F.size("shingles")).alias("largest")).collect()
+    assert {r.program: r.n for r in found} == sizes and max(r.largest for r in found) < 600
+    assert {r.program: r.rows for r in found if r.rows < 2} == {"d": 1, "e": 1}
+    assert len({r.rows for r in found if r.program in "abc"}) > 1
+    pairs = {(r.program_a, r.program_b): r.jaccard for r in text.similar_sets(sets).collect()}
+    assert pairs == {("a", "b"): 3600 / 3900, ("a", "c"): 3200 / 3600, ("b", "c"): 3200 / 3900, ("d", "e"): 60 / 62}
