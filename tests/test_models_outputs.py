@@ -82,6 +82,17 @@ def test_topics_separate_programs_by_rare_tokens(spark):
     assert main[0] != main[1] and all(g.count(m) >= 18 for g, m in zip(groups, main))
 
 
+def test_token_counts_take_more_tasks_for_more_text(spark):
+    # Made-up texts: one program is larger than the text of a task.
+    words = {f"p{i}": ["Alpha", "beta", f"own{i}"] * (400 if i == 3 else 4) for i in range(40)}
+    files = spark.createDataFrame([(p, " ".join(w[i:i + 30])) for p, w in words.items() for i in range(0, len(w), 30)],
+                                  "program string, content string")
+    counts = text.program_token_counts(files, task_text=500)
+    assert counts.rdd.getNumPartitions() >= sum(len(" ".join(w)) for w in words.values()) // 500
+    assert sorted((r.program, r.token, r.tf) for r in counts.collect()) == sorted(
+        (p, t.lower(), w.count(t)) for p, w in words.items() for t in set(w))
+
+
 def test_curated_tables_and_quarantine(spark, scratch):
     d = data_dir("odd")
     out = os.path.join(scratch, "programs")
