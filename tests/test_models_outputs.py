@@ -93,6 +93,14 @@ def test_token_counts_take_more_tasks_for_more_text(spark):
         (p, t.lower(), w.count(t)) for p, w in words.items() for t in set(w))
 
 
+def test_tfidf_does_not_deal_counts_by_token(spark):
+    files = spark.createDataFrame([("p", "both both own"), ("q", "both other"), ("r", "-")], "program string, content string")
+    found = text.top_tfidf_terms(files)
+    assert [(r.program, r["rank"], r.token, round(r.tfidf, 6)) for r in sorted(found.collect())] == [
+        ("p", 1, "own", 0.693147), ("p", 2, "both", 0.0), ("q", 1, "other", 0.693147), ("q", 2, "both", 0.0)]
+    assert "hashpartitioning(token" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_curated_tables_and_quarantine(spark, scratch):
     d = data_dir("odd")
     out = os.path.join(scratch, "programs")
