@@ -16,6 +16,7 @@ from stackmine.functions.lists import nonempty_list_flag, trimmed_items
 from stackmine.functions.missing import null_if_missing
 from stackmine.functions.paths import extension, is_vendored, last_segment, parent_dir
 from stackmine.operators.files import assign_files, latest_file_facts, latest_files
+from stackmine.session import run_dir
 from stackmine.sources.sinks import output_dir, write_table
 from stackmine.sources.tables import read_table
 
@@ -142,21 +143,23 @@ def redistributable_files(source_files: DataFrame, repositories: DataFrame, prog
 def redistributable_subset_job(spark: SparkSession, folder: str, out: str | None = None
                                ) -> DataFrame:
     """Write the redistributable files partitioned by repository, plus a one-row
-    count of kept repositories and files; return the written files.
+    count of kept repositories and files; return the kept files.
 
+    The kept files are first written as one plain table in the shared folder.  The counts and
+    the returned rows come from there, so no folder per repository is listed and opened again.
     The rebalance hint lets adaptive execution split a very large repository
     across several writers and merge small ones before the partitioned write.
     """
     base = output_dir(spark, "redistributable_subset", out)
-    kept = redistributable_files(read_table(spark, folder, "source_files"),
-                                 read_table(spark, folder, "repositories"),
-                                 read_table(spark, folder, "programs"))
-    path = write_table(kept.hint("rebalance", "repository"), f"{base}/files",
-                       partition_by=["repository"])
-    written = spark.read.parquet(path)
-    write_table(written.agg(F.count_distinct("repository").alias("n_repositories"),
-                            F.count(F.lit(1)).alias("n_files")), f"{base}/counts")
-    return written.select(F.col("repository").cast("bigint").alias("repository"), "path", "content")
+    found = redistributable_files(read_table(spark, folder, "source_files"),
+                                  read_table(spark, folder, "repositories"),
+                                  read_table(spark, folder, "programs"))
+    kept = spark.read.schema(found.schema).parquet(
+        write_table(found, f"{run_dir(spark, 'redistributable_files')}/files"))
+    write_table(kept.hint("rebalance", "repository"), f"{base}/files", partition_by=["repository"])
+    write_table(kept.agg(F.count_distinct("repository").alias("n_repositories"),
+                         F.count(F.lit(1)).alias("n_files")), f"{base}/counts")
+    return kept.select(F.col("repository").cast("bigint").alias("repository"), "path", "content")
 
 
 def duplicate_file_contents(source_files: DataFrame) -> DataFrame:

@@ -125,6 +125,18 @@ def test_redistributable_subset_is_partitioned_by_repository(spark, scratch):
     assert counts.n_files == kept.count() and counts.n_repositories == len(dirs)
 
 
+def test_redistributable_rows_are_not_read_from_a_file_per_repository(spark, scratch):
+    ids = spark.range(60).select(F.col("id").alias("ID"))
+    ids.withColumn("redistributable", F.col("ID") < 50).write.parquet(f"{scratch}/repositories.parquet")
+    ids.select(F.col("ID").alias("repository")).write.parquet(f"{scratch}/programs.parquet")
+    ids.select(F.col("ID").alias("repository"), F.lit("a.ts").alias("path"), F.lit("x").alias("content"),
+               F.lit(1).alias("crawled_at")).write.parquet(f"{scratch}/source_files.parquet")
+    kept = corpus.redistributable_subset_job(spark, scratch, out=f"{scratch}/out")
+    assert {r.repository for r in kept.collect()} == set(range(50)) and len(kept.inputFiles()) < 50
+    written = spark.read.parquet(f"{scratch}/out/files")
+    assert written.select("repository", "path", "content").exceptAll(kept).count() == 0 and written.count() == 50
+
+
 def test_exploration_report_writes_every_report(spark, scratch):
     index = exploration.exploration_report_job(spark, data_dir("sf0.001"),
                                                out=os.path.join(scratch, "report")).collect()
