@@ -4,10 +4,13 @@ and jobs that write tables."""
 from __future__ import annotations
 
 import os
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from stackmine.operators import topics
 from stackmine.plans import corpus, curation, exploration, graphs, mining, models, reports, text
 from stackmine.sources.tables import read_table
 from tests.conftest import data_dir
@@ -82,6 +85,33 @@ def test_topics_separate_programs_by_rare_tokens(spark):
     assert main[0] != main[1] and all(g.count(m) >= 18 for g, m in zip(groups, main))
 
 
+def test_token_lists_hold_the_token_counts(spark):
+    # Made-up texts: mixed case, letters that only look like ASCII, no tokens, several files and one large program.
+    rows = [("a", "One two ONE é_x \u212aelvin"), ("b", "- é"), ("b", ""), ("c", "x"), ("a", "two\nthree"), ("big", "Same own1 " * 90), ("big", "same " * 90)]
+    files = spark.createDataFrame(rows, "program string, content string")
+    found = [(r.program, t, n) for r in text.token_lists(files, task_text=500).collect() for t, n in zip(r.tokens, r.uses)]
+    assert sorted(found) == sorted((r.program, r.token, r.tf) for r in text.token_counts(files).collect())
+
+
+def test_topics_of_documents_settle_where_plain_steps_do():
+    rng = np.random.default_rng(5)
+    words, prior = np.exp(topics.expected_log(rng.gamma(0.3, 1, (6, 500)) + 0.01)).T.copy(), np.full(6, 0.1)
+    docs = [(rng.integers(0, 500, n).astype(np.int32), rng.integers(1, 5, n).astype(np.uint8)) for n in rng.integers(1, 300, 60)]
+    batch = pa.RecordBatch.from_pydict({"features": [f.tobytes() for f, _ in docs], "counts": [n.tobytes() for _, n in docs]})
+    found, turns = np.zeros((60, 6)), []
+    with mock.patch.object(topics, "digamma", side_effect=topics.digamma) as calls:
+        for rows, _, _, weights in topics.inferred(batch, words, prior):
+            found[rows] = weights
+    for (features, n), weights in zip(docs, found):
+        now, last = np.ones(6), np.zeros(6)
+        while np.abs(now - last).mean() > 1e-3:
+            theta = np.exp(topics.expected_log(now))
+            last, now = now, prior + theta * ((n / (words[features] @ theta)) @ words[features])
+            turns.append(1)
+        assert np.abs(now / now.sum() - weights / weights.sum()).max() < 0.02
+    assert calls.call_count < len(turns) / 4
+
+
 def test_token_counts_take_more_tasks_for_more_text(spark):
     # Made-up texts: one program is larger than the text of a task.
     words = {f"p{i}": ["Alpha", "beta", f"own{i}"] * (400 if i == 3 else 4) for i in range(40)}
